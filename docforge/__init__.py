@@ -12,4 +12,12 @@ functions shared by batch backfills and Structured Streaming:
 * ``docforge.streaming`` micro-batch runners built on ``foreachBatch`` and stateful operators
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python code that runs on executors (pandas UDFs, mapInArrow, cogroups) is shipped
+# with the task, so workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schemas", "runtime"]

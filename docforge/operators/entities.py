@@ -4,10 +4,9 @@ Dictionary tagging finds runs of consecutive tokens equal to a phrase's tokens.
 match contained in a longer match is dropped; of overlapping matches the one that
 starts first wins, then the longer.  Entities are listed by position, repeats kept.
 
-The dictionary is small and fixed, so after a size check it travels inside the plan
-as a map literal and matching runs row by row in JVM higher-order functions, with no
-shuffle.  A dictionary beyond the size limit is matched by joining token n-grams with
-the phrase table instead.
+The dictionary is small and fixed, so after a size check it travels with each task
+and matching runs row by row in Arrow batches, with no shuffle.  A dictionary beyond
+the size limit is matched by joining token n-grams with the phrase table instead.
 
 Model tagging runs a pretrained tagger in Arrow batches, loading the model once per
 Python worker.
@@ -16,8 +15,11 @@ Python worker.
 from __future__ import annotations
 
 import importlib
+from collections.abc import Iterator
 from functools import lru_cache
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,51 +53,54 @@ def inline_dictionary(dictionary: DataFrame, limit: int = MAX_INLINE_PHRASES) ->
     return {r["key"]: int(r["n"]) for r in rows}
 
 
-def _resolve(tokens: Column, starts: Column) -> Column:
-    """Keep matches ``(s, n)`` (one per start, sorted by start) that no longer match
-    contains and that do not overlap a kept earlier match; then their strings."""
-    init = F.struct(
-        F.lit(-1).alias("maxe"),
-        F.lit(-1).alias("laste"),
-        F.array().cast("array<struct<s:int,n:int>>").alias("out"),
-    )
-
-    def step(acc, m):
-        end = m["s"] + m["n"]
-        keep = (end > acc["maxe"]) & (m["s"] >= acc["laste"])
-        return F.struct(
-            F.greatest(acc["maxe"], end).alias("maxe"),
-            F.when(keep, end).otherwise(acc["laste"]).alias("laste"),
-            F.when(keep, F.concat(acc["out"], F.array(m))).otherwise(acc["out"]).alias("out"),
-        )
+def resolve_matches(tokens, starts) -> list[str]:
+    """Kept entity strings from matches ``(s, n)`` sorted by start, one per start.
 
-    kept = F.aggregate(starts, init, step, lambda acc: acc["out"])
-    return F.transform(kept, lambda m: F.array_join(F.slice(tokens, m["s"] + 1, m["n"]), " "))
+    A match whose end does not pass the greatest earlier end lies inside a longer match
+    and is dropped; a match starting before the end of the last kept one overlaps it
+    and is dropped.
+    """
+    out = []
+    max_end = last_end = -1
+    for s, n in starts:
+        end = s + n
+        if end > max_end and s >= last_end:
+            out.append(" ".join(tokens[s:end]))
+            last_end = end
+        max_end = max(max_end, end)
+    return out
+
+
+def match_phrases(tokens, phrases: frozenset, longest: int) -> list[str]:
+    """Entity strings of one token list: the longest phrase at each start, resolved."""
+    if tokens is None:
+        return []
+    toks = list(tokens)
+    starts = []
+    for i in range(len(toks)):
+        for n in range(min(longest, len(toks) - i), 0, -1):
+            if " ".join(toks[i : i + n]) in phrases:
+                starts.append((i, n))
+                break
+    return resolve_matches(toks, starts)
 
 
 def tag_phrases_column(tokens: str | Column, dictionary: dict[str, int]) -> Column:
-    """Entity strings of a token list against an inline phrase dictionary."""
+    """Entity strings of a token list against an inline phrase dictionary.
+
+    Runs in Arrow batches; the dictionary (size-checked) travels with the task.
+    """
     t = F.col(tokens) if isinstance(tokens, str) else tokens
     if not dictionary:
         return tx.EMPTY_TOKENS
+    phrases = frozenset(dictionary)
     longest = max(dictionary.values())
-    lookup = F.lit(dictionary)
-    size = F.size(t)
 
-    def longest_at(i):
-        return F.aggregate(
-            F.sequence(F.lit(1), F.lit(longest)),
-            F.lit(0),
-            lambda acc, n: F.when(
-                (i + n <= size) & F.map_contains_key(lookup, F.array_join(F.slice(t, i + 1, n), " ")), n
-            ).otherwise(acc),
-        )
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def tag(series: pd.Series) -> pd.Series:
+        return pd.Series([match_phrases(v, phrases, longest) for v in series])
 
-    starts = F.filter(
-        F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.struct(i.cast("int").alias("s"), longest_at(i).cast("int").alias("n"))),
-        lambda m: m["n"] > 0,
-    )
-    return F.when(t.isNull() | (size == 0), tx.EMPTY_TOKENS).otherwise(_resolve(t, starts))
+    return tag(t)
 
 
 def tag_phrases(docs: DataFrame, phrases: DataFrame, tokens_col: str = "tokens", out_col: str = "entities",
@@ -114,7 +119,8 @@ def tag_phrases(docs: DataFrame, phrases: DataFrame, tokens_col: str = "tokens",
 
 def tag_phrases_join(docs: DataFrame, dictionary: DataFrame, tokens_col: str, out_col: str, key: str) -> DataFrame:
     """Dictionary tagging for dictionaries of any size: token n-grams are joined with the
-    phrase table, matches regrouped per row (only matches are shuffled) and resolved."""
+    phrase table, the longest match per start is regrouped per row (only matches are
+    shuffled) and overlaps are resolved in Arrow batches."""
     longest = dictionary.agg(F.max("n")).first()[0] or 0
     grams = docs.select(key, tokens_col, F.posexplode(tokens_col).alias("s", "_t")).select(
         key,
@@ -127,14 +133,22 @@ def tag_phrases_join(docs: DataFrame, dictionary: DataFrame, tokens_col: str, ou
             )
         ).alias("g"),
     ).where(F.col("g.fits"))
-    hits = grams.join(dictionary.select("key", F.col("n").alias("_n")), F.col("g.key") == F.col("key")).where(
-        F.col("g.n") == F.col("_n")
-    )
+    hits = grams.join(dictionary.select("key"), F.col("g.key") == F.col("key"), "left_semi")
     best = hits.groupBy(key, "s").agg(F.max("g.n").cast("int").alias("n"))
     starts = best.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("s", "n"))).alias("_starts"))
     joined = docs.join(starts, key, "left")
-    resolved = F.when(F.col("_starts").isNull(), tx.EMPTY_TOKENS).otherwise(_resolve(F.col(tokens_col), F.col("_starts")))
-    return joined.withColumn(out_col, resolved).drop("_starts")
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def resolve(tokens: pd.Series, found: pd.Series) -> pd.Series:
+        out = []
+        for toks, st in zip(tokens, found):
+            if toks is None or st is None:
+                out.append([])
+            else:
+                out.append(resolve_matches(list(toks), [(int(m["s"]), int(m["n"])) for m in st]))
+        return pd.Series(out)
+
+    return joined.withColumn(out_col, resolve(F.col(tokens_col), F.col("_starts"))).drop("_starts")
 
 
 @lru_cache(maxsize=4)
@@ -149,10 +163,8 @@ def model_tagger_column(tokens: str | Column, tagger_name: str, batch_size: int
     The factory returns ``texts -> list of entity lists``; it is called once per Python
     worker, and texts are the tokens joined by spaces, in Arrow batches.
     """
-    import pandas as pd
-
     @F.pandas_udf(T.ArrayType(T.StringType()))
-    def tag(batches):
+    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _load_tagger(tagger_name)
         for series in batches:
             texts = [" ".join(t) if t is not None else None for t in series]

@@ -65,3 +65,13 @@ def distinct_records(df: DataFrame) -> DataFrame:
 def change_stream_read(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:
     """The archive from its earliest offset, each record once, schema unchanged."""
     return distinct_records(read_change_archive(spark, path, topics))
+
+
+def stream_glob(path: str) -> str:
+    """A path a file stream source accepts: folders stay as they are; a single archive
+    file becomes a glob that matches only that file."""
+    name = path.rstrip("/").rsplit("/", 1)
+    if len(name) == 2 and "." in name[1] and not any(ch in name[1] for ch in "*?[{"):
+        head, tail = name
+        return f"{head}/{tail[:-1]}[{tail[-1]}]"
+    return path
