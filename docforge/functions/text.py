@@ -41,7 +41,9 @@ STOP_WORDS = (
     "how's let's ought that's there's what's when's where's who's why's would"
 ).split()
 
-EMPTY_TOKENS = F.array().cast("array<string>")
+def empty_tokens() -> Column:
+    """An empty array of strings."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: str | Column) -> Column:
@@ -66,7 +68,7 @@ def remove_stopwords(tokens: str | Column, words: list[str] | tuple[str, ...] =
 
 def drop_short_tokens(tokens: str | Column, min_len: int = 2) -> Column:
     """Keep tokens with at least ``min_len`` characters; a null array gives ``[]``."""
-    return F.coalesce(F.filter(_col(tokens), lambda t: F.length(t) >= min_len), EMPTY_TOKENS)
+    return F.coalesce(F.filter(_col(tokens), lambda t: F.length(t) >= min_len), empty_tokens())
 
 
 def join_tokens(tokens: str | Column) -> Column:

@@ -92,7 +92,7 @@ def tag_phrases_column(tokens: str | Column, dictionary: dict[str, int]) -> Colu
     """
     t = F.col(tokens) if isinstance(tokens, str) else tokens
     if not dictionary:
-        return tx.EMPTY_TOKENS
+        return tx.empty_tokens()
     phrases = frozenset(dictionary)
     longest = max(dictionary.values())
 

@@ -111,7 +111,7 @@ class EntityTagger(_ColumnStage):
             return df.withColumn(dst, entities.tag_phrases_column(src, phrases))
         if name:
             return df.withColumn(dst, entities.model_tagger_column(src, name))
-        return df.withColumn(dst, tx.EMPTY_TOKENS)
+        return df.withColumn(dst, tx.empty_tokens())
 
 
 def build_cleaner(text_col: str, *, pattern: str = tx.ASCII_WORD, min_len: int = 2, extra_stages=(), **tagger) -> Pipeline:

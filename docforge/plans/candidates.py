@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.functions.attachments import is_unsafe_path
-from docforge.functions.text import EMPTY_TOKENS, clean_text
+from docforge.functions.text import empty_tokens, clean_text
 from docforge.operators.components import component_table, star_edges
 from docforge.operators.records import latest_per_key, table_changes
 from docforge.runtime import widen
@@ -56,7 +56,7 @@ def clean_documents(texts: DataFrame, tagger=None) -> DataFrame:
     good = texts.where(F.col("reason").isNull()).select("resume_path", F.col("text").alias("document"))
     out = clean_text(good, "document")
     if tagger is None:
-        return out.withColumn("tokens_ner", EMPTY_TOKENS)
+        return out.withColumn("tokens_ner", empty_tokens())
     return tagger(out, "tokens", "tokens_ner")
 
 

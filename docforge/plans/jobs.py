@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docforge.functions.cdc import epoch_seconds
-from docforge.functions.text import EMPTY_TOKENS, clean_text, compose
+from docforge.functions.text import empty_tokens, clean_text, compose
 from docforge.operators.records import latest_per_key, table_changes
 from docforge.runtime import widen
 from docforge.schemas import JOB, document_columns
@@ -35,7 +35,7 @@ def enrich_jobs(rows: DataFrame, *, unit: str = "iso", tagger=None, text_col: st
     out = out.withColumn(text_col, compose(*JOB.text_fields))
     out = clean_text(out, text_col)
     if tagger is None:
-        out = out.withColumn("tokens_ner", EMPTY_TOKENS)
+        out = out.withColumn("tokens_ner", empty_tokens())
     else:
         out = tagger(out, "tokens", "tokens_ner")
     return out.select(*[c if c != JOB.text_col else text_col for c in JOB_DOCUMENT_COLUMNS])
