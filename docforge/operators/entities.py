@@ -122,9 +122,12 @@ def tag_phrases_join(docs: DataFrame, dictionary: DataFrame, tokens_col: str, ou
     phrase table, the longest match per start is regrouped per row (only matches are
     shuffled) and overlaps are resolved in Arrow batches."""
     longest = dictionary.agg(F.max("n")).first()[0] or 0
-    grams = docs.select(key, tokens_col, F.posexplode(tokens_col).alias("s", "_t")).select(
+    positions = docs.select(key, tokens_col, F.posexplode(tokens_col).alias("s", "_t")).select(
+        key, tokens_col, F.col("s").cast("int").alias("s")
+    )
+    grams = positions.select(
         key,
-        F.col("s").cast("int").alias("s"),
+        "s",
         F.explode(
             F.transform(
                 F.sequence(F.lit(1), F.lit(max(longest, 1))),
