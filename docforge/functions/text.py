@@ -106,3 +106,15 @@ def clean_text(df, text_col: str, out_text_col: str | None = None, **options):
     step = df.withColumn("tokens_clean", remove_stopwords(tokenize(text_col, pattern), stop))
     step = step.withColumn("tokens", drop_short_tokens("tokens_clean", min_len))
     return step.withColumn(out_text_col, join_tokens("tokens"))
+
+
+def clean_sql(expr: str) -> dict[str, str]:
+    """The cleaner as DuckDB SQL expressions over ``expr`` (reference queries in tests)."""
+    stop = ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS)
+    # Unicode lower-casing turns U+0130 into "i" plus a combining dot; DuckDB's lower()
+    # gives a bare "i", so the dotted form is spelled out first.
+    lowered = f"lower(replace({expr}, chr(304), 'i' || chr(775)))"
+    words = f"regexp_extract_all({lowered}, '{ASCII_WORD}')"
+    tokens_clean = f"list_filter({words}, lambda x: NOT list_contains([{stop}], x))"
+    tokens = f"coalesce(list_filter({tokens_clean}, lambda x: length(x) >= 2), []::VARCHAR[])"
+    return {"tokens_clean": tokens_clean, "tokens": tokens, "document": f"array_to_string({tokens}, ' ')"}

@@ -249,3 +249,15 @@ def _unused(_: object) -> None:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["is_unsafe_path"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TEXT_EXTRACT_SQL = """
+SELECT path,
+  CASE WHEN try(decode(content)) IS NOT NULL THEN replace(try(decode(content)), chr(12), '') END AS text,
+  CASE WHEN try(decode(content)) IS NOT NULL
+       THEN (length(try(decode(content))) - length(replace(try(decode(content)), chr(12), '')) + 1)::INTEGER END AS n_pages,
+  CASE WHEN try(decode(content)) IS NULL THEN 'corrupt' END AS error
+FROM resume_files
+"""

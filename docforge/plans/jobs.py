@@ -287,3 +287,77 @@ def job_category_profile(spark, base_dir: str) -> DataFrame:
     return live.groupBy(normalised_category().alias("category")).agg(
         F.count(F.lit(1)).alias("jobs"), F.count_distinct("category").alias("variants")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _job_image_sql(image: str) -> str:
+    from docforge.functions.text import clean_sql
+
+    def field(name: str, declared: str) -> str:
+        raw = f"json_extract_string(j, '$.payload.{image}.{name}')"
+        if declared == "int":
+            return (f"CASE WHEN try_cast({raw} AS BIGINT) BETWEEN -2147483648 AND 2147483647 "
+                    f"THEN try_cast({raw} AS BIGINT)::INTEGER END AS {name}")
+        return f"{raw} AS {name}"
+
+    cols = ",\n    ".join(field(n, t) for n, t in JOB.fields if n != "update_date")
+    ud = f"json_extract_string(j, '$.payload.{image}.update_date')"
+    clean = clean_sql("concat_ws(' ', title, description)")
+    return f"""
+  SELECT op, {cols},
+    floor(epoch(try_cast({ud} AS TIMESTAMPTZ)))::BIGINT AS update_date,
+    tbl AS "table", "partition", "offset"
+  FROM pick""", clean
+
+
+def _job_documents_sql() -> str:
+    from docforge.plans.log_reports import ENVELOPE_CTE_SQL
+
+    body, clean = _job_image_sql("after")
+    return f"""
+WITH {ENVELOPE_CTE_SQL},
+pick AS (
+  SELECT * FROM env
+  WHERE op IN ('c', 'u') AND kind IN ('create', 'update') AND db = 'portal' AND tbl = 'job'
+    AND json_type(j, '$.payload.after') = 'OBJECT'
+    AND try_cast(json_extract_string(j, '$.payload.after.job_id') AS BIGINT) BETWEEN -2147483648 AND 2147483647
+), rows AS ({body})
+SELECT op, job_id, user_id, title, description, position, category, create_date, responsibilities, requirements,
+  level, contract_type, schedule, salary_range, company, update_date, "table",
+  {clean['document']} AS document, {clean['tokens']} AS tokens, {clean['tokens_clean']} AS tokens_clean,
+  []::VARCHAR[] AS tokens_ner, "partition", "offset"
+FROM rows
+"""
+
+
+def _job_index_sql() -> str:
+    from docforge.plans.log_reports import ENVELOPE_CTE_SQL
+
+    body, clean = _job_image_sql("after")
+    return f"""
+WITH {ENVELOPE_CTE_SQL},
+changes AS (
+  SELECT *, CASE WHEN op = 'd' THEN json_type(j, '$.payload.before') ELSE json_type(j, '$.payload.after') END AS img,
+    try_cast(CASE WHEN op = 'd' THEN json_extract_string(j, '$.payload.before.job_id')
+                  ELSE json_extract_string(j, '$.payload.after.job_id') END AS BIGINT) AS img_id
+  FROM env
+  WHERE op IN ('c', 'u', 'r', 'd') AND kind IN ('create', 'update', 'delete', 'snapshot') AND db = 'portal' AND tbl = 'job'
+), governing AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY img_id ORDER BY "offset" DESC, "partition" DESC) AS rn
+    FROM changes WHERE img = 'OBJECT' AND img_id BETWEEN -2147483648 AND 2147483647
+  ) WHERE rn = 1
+), pick AS (SELECT * FROM governing WHERE op <> 'd'),
+rows AS ({body})
+SELECT op, job_id, user_id, title, description, position, category, create_date, responsibilities, requirements,
+  level, contract_type, schedule, salary_range, company, update_date, "table",
+  {clean['document']} AS document, {clean['tokens']} AS tokens, {clean['tokens_clean']} AS tokens_clean,
+  []::VARCHAR[] AS tokens_ner, "partition", "offset"
+FROM rows
+"""
+
+
+JOB_DOCUMENTS_SQL = _job_documents_sql()
+JOB_INDEX_SQL = _job_index_sql()

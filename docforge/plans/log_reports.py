@@ -326,3 +326,92 @@ def capture_lag_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_jobs_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_jobs_daily(change_log(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Archived records, each once, with their decoded envelope fields.  ``j`` is the value
+# text when it is valid JSON, so JSON functions only ever see valid input.
+ENVELOPE_CTE_SQL = """
+rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+  FROM change_log
+), txt AS (
+  SELECT *, try(decode(value)) AS t FROM rec
+), valid AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) THEN t END AS j FROM txt
+), env AS (
+  SELECT *,
+    CASE
+      WHEN value IS NULL THEN 'tombstone'
+      WHEN j IS NULL THEN 'malformed'
+      WHEN coalesce(json_type(j, '$.payload'), '') <> 'OBJECT' THEN 'no_payload'
+      WHEN coalesce(json_type(j, '$.payload.ddl'), 'NULL') <> 'NULL' THEN 'schema_change'
+      WHEN json_extract_string(j, '$.payload.op') = 'c' THEN 'create'
+      WHEN json_extract_string(j, '$.payload.op') = 'u' THEN 'update'
+      WHEN json_extract_string(j, '$.payload.op') = 'd' THEN 'delete'
+      WHEN json_extract_string(j, '$.payload.op') = 'r' THEN 'snapshot'
+      ELSE 'other'
+    END AS kind,
+    json_extract_string(j, '$.payload.source.db') AS db,
+    json_extract_string(j, '$.payload.source.table') AS tbl,
+    json_extract_string(j, '$.payload.op') AS op,
+    try_cast(json_extract_string(j, '$.payload.source.ts_ms') AS BIGINT) AS source_ts_ms,
+    try_cast(coalesce(json_extract_string(j, '$.payload.after.job_id'), json_extract_string(j, '$.payload.before.job_id')) AS BIGINT) AS job_key,
+    try_cast(coalesce(json_extract_string(j, '$.payload.after.user_id'), json_extract_string(j, '$.payload.before.user_id')) AS BIGINT) AS user_key
+  FROM valid
+)"""
+
+RECORD_KINDS_SQL = f"""
+WITH {ENVELOPE_CTE_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key, value ORDER BY "offset") AS rn FROM env
+)
+SELECT topic, kind, count(*) AS records, sum(CASE WHEN rn > 1 THEN 1 ELSE 0 END)::BIGINT AS resent
+FROM ranked GROUP BY topic, kind
+"""
+
+ROUTING_SQL = f"""
+WITH {ENVELOPE_CTE_SQL},
+keyed AS (
+  SELECT *, CASE WHEN tbl = 'job' THEN job_key WHEN tbl = 'user_app' THEN user_key END AS rid,
+         kind IN ('create', 'update', 'delete', 'snapshot', 'other', 'schema_change') AS is_env
+  FROM env
+)
+SELECT topic, "partition", "offset",
+  CASE WHEN kind = 'tombstone' THEN 'skipped'
+       WHEN kind IN ('malformed', 'no_payload') THEN 'rejected'
+       WHEN kind = 'schema_change' THEN 'skipped'
+       WHEN NOT (coalesce(db, '') = 'portal' AND coalesce(tbl, '') IN ('job', 'user_app')) THEN 'rejected'
+       WHEN rid IS NULL OR rid NOT BETWEEN -2147483648 AND 2147483647 THEN 'rejected'
+       ELSE tbl END AS route,
+  CASE WHEN kind IN ('tombstone', 'malformed', 'no_payload', 'schema_change') THEN kind
+       WHEN NOT (coalesce(db, '') = 'portal' AND coalesce(tbl, '') IN ('job', 'user_app')) THEN 'unknown_table'
+       WHEN rid IS NULL OR rid NOT BETWEEN -2147483648 AND 2147483647 THEN 'corrupt_row' END AS reason,
+  CASE WHEN is_env THEN tbl END AS "table",
+  CASE WHEN is_env THEN op END AS op
+FROM keyed
+"""
+
+CHANGE_VOLUME_SQL = f"""
+WITH {ENVELOPE_CTE_SQL}
+SELECT tbl AS "table", op, make_timestamp((source_ts_ms // 3600000) * 3600000000) AS hour, count(*) AS changes
+FROM env
+WHERE kind IN ('create', 'update', 'delete', 'snapshot', 'other', 'schema_change')
+  AND tbl IS NOT NULL AND op IS NOT NULL AND source_ts_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+HOT_KEYS_SQL = f"""
+WITH {ENVELOPE_CTE_SQL},
+keyed AS (
+  SELECT tbl, CASE WHEN tbl = 'job' THEN job_key ELSE user_key END AS key_id
+  FROM env WHERE kind IN ('create', 'update', 'delete', 'snapshot', 'other') AND tbl IN ('job', 'user_app')
+), counts AS (
+  SELECT tbl, key_id, count(*) AS changes FROM keyed WHERE key_id IS NOT NULL GROUP BY ALL
+)
+SELECT "table", "rank", key_id, changes FROM (
+  SELECT tbl AS "table", row_number() OVER (PARTITION BY tbl ORDER BY changes DESC, key_id ASC)::INT AS "rank", key_id, changes
+  FROM counts
+) WHERE "rank" <= 10
+"""

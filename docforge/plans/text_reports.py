@@ -91,3 +91,15 @@ def custom_stage_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     model = stages.PipelineModel.load(path)
     out = stages.apply_cleaner(model, docs, "text", "document")
     return out.select("doc_id", "document", "tokens", "tokens_clean", "tokens_long")
+
+
+def _clean_corpus_sql() -> str:
+    clean = tx.clean_sql("text")
+    return f"""
+SELECT doc_id, {clean['document']} AS document, {clean['tokens']} AS tokens, {clean['tokens_clean']} AS tokens_clean
+FROM documents
+"""
+
+
+# Reference SQL (DuckDB) for the whole-corpus cleaning.
+CLEAN_CORPUS_SQL = _clean_corpus_sql()
