@@ -15,7 +15,7 @@ from docforge.functions.attachments import is_unsafe_path
 from docforge.functions.text import empty_tokens, clean_text
 from docforge.operators.components import component_table, star_edges
 from docforge.operators.records import latest_per_key, table_changes
-from docforge.runtime import widen
+from docforge.runtime import persist_cut, widen
 from docforge.schemas import RECORD_KEY, USER_APP, document_columns
 from docforge.sources.object_store import extract_page_text, fetch_from_table
 from docforge.sources.tables import change_log, table
@@ -74,8 +74,9 @@ def candidate_documents(records: DataFrame, store: DataFrame, tagger=None) -> tu
     ``documents`` has one row per change whose résumé yields text; ``rejects`` holds the
     other changes with the reason.
     """
-    requests = attachment_requests(records)
+    requests = persist_cut(attachment_requests(records))
     statuses, texts = split_by_attachment(requests, store)
+    texts = persist_cut(texts)
     docs = requests.join(clean_documents(texts, tagger), "resume_path")
     rejects = statuses.where(F.col("reason").isNotNull()).select(
         *RECORD_KEY, "user_id", "resume_path", "reason"
@@ -101,10 +102,10 @@ def candidate_index(records: DataFrame, store: DataFrame, tagger=None) -> DataFr
     passed over; the first change whose résumé yields text gives the document.  This is
     the greatest-offset change among those that decide, chosen by one aggregate.
     """
-    changes = candidate_changes(records, CURRENT_OPS, distinct=False)
+    changes = persist_cut(candidate_changes(records, CURRENT_OPS, distinct=False))
     stops = (F.col("op") == "d") | F.col("resume_path").isNull() | (F.col("resume_path") == "")
     fetchable = changes.where(~stops)
-    texts = fetch_texts(fetchable, store)
+    texts = persist_cut(fetch_texts(fetchable, store))
     good = fetchable.join(texts.where(F.col("reason").isNull()).select("resume_path"), "resume_path", "left_semi")
     deciding = good.unionByName(changes.where(stops))
     governing = latest_per_key(deciding, USER_APP.key).where(~stops)

@@ -38,9 +38,13 @@ def value_text(records: DataFrame) -> DataFrame:
 
 
 def payload_text(records: DataFrame) -> DataFrame:
-    """The ``payload`` member of each value as JSON text, null when absent."""
-    out = widen(records).select(*RECORD_KEY, payload_extract(decode_value("value")).alias("payload"))
-    return distinct_records(out)
+    """The ``payload`` member of each value as JSON text; null when the value is null,
+    not UTF-8 JSON, or has no such member."""
+    d = decode(widen(records), None, source_fields=(), keep=("value",))
+    payload = F.when(F.col("kind").isin("tombstone", "malformed"), F.lit(None).cast("string")).otherwise(
+        payload_extract(decode_value("value"))
+    )
+    return distinct_records(d.select(*RECORD_KEY, payload.alias("payload")))
 
 
 def topic_tables(records: DataFrame) -> DataFrame:

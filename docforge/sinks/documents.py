@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.operators.records import latest_per_key
+from docforge.runtime import persist_cut
 
 ORDER = ("offset", "partition")
 
@@ -93,7 +94,7 @@ def merge_index(
     ``changes`` are raw row changes (any order, repeats allowed); only the winners are
     enriched.  On a tie the stored row wins, so a replayed batch changes nothing.
     """
-    latest = latest_per_key(changes, key)
+    latest = persist_cut(latest_per_key(changes, key))
     fresh = _as_state(latest.where(F.col("op") != "d"), enrich)
     gone = _delete_markers(latest, fresh, key)
     incoming = fresh.unionByName(gone).withColumn("_stored", F.lit(0))

@@ -58,8 +58,18 @@ def read_change_stream(
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per delivered record (topic, partition, offset)."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per delivered record (topic, partition, offset).
+
+    Copies are whole repeated rows, so any projection that keeps the record key repeats
+    with them; a plain ``distinct`` then removes them as a hash aggregate (no sort of
+    wide rows).  Frames with map columns, which cannot be grouped, fall back to
+    de-duplication on the key.
+    """
+    from pyspark.sql import types as T
+
+    if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
+        return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def change_stream_read(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:
