@@ -262,3 +262,36 @@ SELECT path,
   CASE WHEN try(decode(content)) IS NULL THEN 'corrupt' END AS error
 FROM resume_files
 """
+
+
+def _candidate_requests_cte() -> str:
+    from docforge.plans.log_reports import ENVELOPE_CTE_SQL
+
+    return f"""{ENVELOPE_CTE_SQL},
+requests AS (
+  SELECT "partition", "offset", try_cast(json_extract_string(j, '$.payload.after.user_id') AS BIGINT)::INTEGER AS user_id,
+    json_extract_string(j, '$.payload.after.resume_path') AS resume_path
+  FROM env
+  WHERE op IN ('c', 'u') AND kind IN ('create', 'update') AND db = 'portal' AND tbl = 'user_app'
+    AND json_type(j, '$.payload.after') = 'OBJECT'
+    AND try_cast(json_extract_string(j, '$.payload.after.user_id') AS BIGINT) BETWEEN -2147483648 AND 2147483647
+    AND json_extract_string(j, '$.payload.after.resume_path') IS NOT NULL
+)"""
+
+
+WORKLIST_SQL = f"""
+WITH {_candidate_requests_cte()}
+SELECT resume_path, count(DISTINCT user_id) AS users FROM requests GROUP BY resume_path
+"""
+
+ERROR_ISOLATION_SQL = f"""
+WITH {_candidate_requests_cte()},
+texts AS ({TEXT_EXTRACT_SQL})
+SELECT r."partition", r."offset", r.user_id, r.resume_path,
+  CASE WHEN r.resume_path = '' OR starts_with(r.resume_path, '/') OR contains(r.resume_path, '://')
+            OR list_contains(string_split(r.resume_path, '/'), '..') THEN 'unsafe'
+       WHEN t.path IS NULL THEN 'missing'
+       WHEN t.error IS NOT NULL THEN 'corrupt'
+       WHEN length(t.text) = 0 THEN 'empty' END AS reason
+FROM requests r LEFT JOIN texts t ON t.path = r.resume_path
+"""

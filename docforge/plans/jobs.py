@@ -361,3 +361,66 @@ FROM rows
 
 JOB_DOCUMENTS_SQL = _job_documents_sql()
 JOB_INDEX_SQL = _job_index_sql()
+
+
+def _job_changes_cte() -> str:
+    from docforge.plans.log_reports import ENVELOPE_CTE_SQL
+
+    return f"""{ENVELOPE_CTE_SQL},
+changes AS (
+  SELECT *,
+    CASE WHEN op = 'd' THEN json_type(j, '$.payload.before') ELSE json_type(j, '$.payload.after') END AS img,
+    try_cast(CASE WHEN op = 'd' THEN json_extract_string(j, '$.payload.before.job_id')
+                  ELSE json_extract_string(j, '$.payload.after.job_id') END AS BIGINT) AS img_id
+  FROM env
+  WHERE op IN ('c', 'u', 'r', 'd') AND kind IN ('create', 'update', 'delete', 'snapshot') AND db = 'portal' AND tbl = 'job'
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY img_id ORDER BY "offset" DESC, "partition" DESC) AS rn
+    FROM changes WHERE img = 'OBJECT' AND img_id BETWEEN -2147483648 AND 2147483647
+  ) WHERE rn = 1
+)"""
+
+
+LATEST_CHANGES_SQL = f"""
+WITH {_job_changes_cte()}
+SELECT img_id::INTEGER AS job_id, "partition", "offset", op,
+  try_cast(json_extract_string(j, '$.payload.ts_ms') AS BIGINT) AS ts_ms
+FROM latest
+"""
+
+DELETED_JOBS_SQL = f"""
+WITH {_job_changes_cte()}
+SELECT img_id::INTEGER AS job_id, source_ts_ms AS deleted_ms, json_extract_string(j, '$.payload.before.title') AS title
+FROM latest WHERE op = 'd'
+"""
+
+
+def _live_jobs_sql(select: str) -> str:
+    """A query over the live job index (``idx``); ``select`` may start with more CTEs."""
+    return f"WITH idx AS ({JOB_INDEX_SQL}) {select}"
+
+
+TERM_DOCUMENT_FREQUENCY_SQL = _live_jobs_sql("""
+SELECT token, count(DISTINCT job_id) AS jobs, count(*) AS occurrences
+FROM (SELECT job_id, unnest(tokens) AS token FROM idx) GROUP BY token
+""")
+
+TFIDF_SQL = _live_jobs_sql("""
+, tf AS (SELECT job_id, token, count(*) AS tf FROM (SELECT job_id, unnest(tokens) AS token FROM idx) GROUP BY ALL),
+df AS (SELECT token, count(*) AS df FROM tf GROUP BY token),
+n AS (SELECT count(*) AS n FROM idx),
+w AS (SELECT job_id, token, tf * ln((n + 1.0) / (df + 1.0)) AS weight FROM tf JOIN df USING (token), n)
+SELECT job_id, "rank", token, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY weight DESC, token ASC)::INTEGER AS "rank" FROM w
+) WHERE "rank" <= 5
+""")
+
+CATEGORY_PROFILE_SQL = _live_jobs_sql(r"""
+SELECT lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS category, count(*) AS jobs, count(DISTINCT category) AS variants
+FROM idx GROUP BY 1
+""")
+
+COMPANY_LEVEL_SQL = _live_jobs_sql("""
+SELECT company, level, contract_type, count(*) AS jobs FROM idx GROUP BY ALL
+""")

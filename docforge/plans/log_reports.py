@@ -419,3 +419,35 @@ SELECT "table", "rank", key_id, changes FROM (
   FROM counts
 ) WHERE "rank" <= 10
 """
+
+CAPTURE_LAG_SQL = f"""
+WITH {ENVELOPE_CTE_SQL}
+SELECT topic, "partition", to_timestamp(source_ts_ms / 1000)::DATE AS day, count(*) AS records,
+  avg(epoch_us("timestamp") // 1000 - source_ts_ms) AS avg_lag_ms, max(epoch_us("timestamp") // 1000 - source_ts_ms) AS max_lag_ms
+FROM env
+WHERE kind IN ('create', 'update', 'delete', 'snapshot', 'other', 'schema_change') AND source_ts_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+REPLAY_DEDUP_SQL = """
+SELECT topic, "partition", min("offset") AS "offset", count(DISTINCT "offset") AS copies
+FROM change_log WHERE value IS NOT NULL
+GROUP BY topic, "partition", key, value
+"""
+
+SCHEMA_CHANGES_SQL = f"""
+WITH {ENVELOPE_CTE_SQL}
+SELECT topic, "partition", "offset", json_extract_string(j, '$.payload.ddl') AS ddl,
+  json_extract_string(j, '$.payload.databaseName') AS database, source_ts_ms AS commit_ms
+FROM env WHERE kind = 'schema_change'
+"""
+
+TRANSACTIONS_SQL = f"""
+WITH {ENVELOPE_CTE_SQL}
+SELECT json_extract_string(j, '$.payload.transaction.id') AS transaction_id, count(*) AS records,
+  list_sort(list_distinct(list(tbl))) AS tables, min(source_ts_ms) AS first_ms, max(source_ts_ms) AS last_ms
+FROM env
+WHERE kind IN ('create', 'update', 'delete', 'snapshot', 'other', 'schema_change')
+  AND json_extract_string(j, '$.payload.transaction.id') IS NOT NULL
+GROUP BY 1
+"""
