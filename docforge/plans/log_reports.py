@@ -451,3 +451,14 @@ WHERE kind IN ('create', 'update', 'delete', 'snapshot', 'other', 'schema_change
   AND json_extract_string(j, '$.payload.transaction.id') IS NOT NULL
 GROUP BY 1
 """
+
+
+def split_by_route(records: DataFrame) -> dict[str, DataFrame]:
+    """The records of each flow (``job``, ``user_app``) and the ``rejected`` ones, routed
+    by each record's own table.  Each value is a record DataFrame (rejects add reason)."""
+    routed = route_records(records, keep_value=False).select(*RECORD_KEY, "route", "reason")
+    recs = distinct_records(records)
+    joined = recs.join(routed, RECORD_KEY)
+    out = {spec.name: joined.where(F.col("route") == spec.name).drop("route", "reason") for spec in SPECS.values()}
+    out["rejected"] = joined.where(F.col("route") == "rejected").drop("route")
+    return out
