@@ -269,7 +269,11 @@ def _candidate_requests_cte() -> str:
 
     return f"""{ENVELOPE_CTE_SQL},
 requests AS (
-  SELECT "partition", "offset", try_cast(json_extract_string(j, '$.payload.after.user_id') AS BIGINT)::INTEGER AS user_id,
+  SELECT "partition", "offset", op, tbl AS "table",
+    try_cast(json_extract_string(j, '$.payload.after.user_id') AS BIGINT)::INTEGER AS user_id,
+    json_extract_string(j, '$.payload.after.first_name') AS first_name,
+    json_extract_string(j, '$.payload.after.last_name') AS last_name,
+    json_extract_string(j, '$.payload.after.email') AS email,
     json_extract_string(j, '$.payload.after.resume_path') AS resume_path
   FROM env
   WHERE op IN ('c', 'u') AND kind IN ('create', 'update') AND db = 'portal' AND tbl = 'user_app'
@@ -295,3 +299,113 @@ SELECT r."partition", r."offset", r.user_id, r.resume_path,
        WHEN length(t.text) = 0 THEN 'empty' END AS reason
 FROM requests r LEFT JOIN texts t ON t.path = r.resume_path
 """
+
+
+def _unsafe(col: str) -> str:
+    """The unsafe-path test of ``is_unsafe_path`` in DuckDB SQL."""
+    return f"({col} = '' OR starts_with({col}, '/') OR contains({col}, '://') OR list_contains(string_split({col}, '/'), '..'))"
+
+
+def _documents_select(source: str) -> str:
+    from docforge.functions.text import clean_sql
+
+    clean = clean_sql("text")
+    return f"""
+SELECT resume_path, op, user_id, first_name, last_name, email, "table",
+  {clean['document']} AS document, {clean['tokens']} AS tokens, {clean['tokens_clean']} AS tokens_clean,
+  []::VARCHAR[] AS tokens_ner, "partition", "offset"
+FROM {source}"""
+
+
+CANDIDATE_DOCUMENTS_SQL = f"""
+WITH {_candidate_requests_cte()},
+texts AS ({TEXT_EXTRACT_SQL}),
+good AS (SELECT path, text FROM texts WHERE error IS NULL AND length(text) > 0),
+joined AS (
+  SELECT r.*, g.text FROM requests r JOIN good g ON g.path = r.resume_path WHERE NOT {_unsafe('r.resume_path')}
+)
+{_documents_select('joined')}
+"""
+
+
+def _current_cte() -> str:
+    from docforge.plans.log_reports import ENVELOPE_CTE_SQL
+
+    def img(field: str) -> str:
+        return (f"CASE WHEN op = 'd' THEN json_extract_string(j, '$.payload.before.{field}') "
+                f"ELSE json_extract_string(j, '$.payload.after.{field}') END")
+
+    return f"""{ENVELOPE_CTE_SQL},
+changes AS (
+  SELECT "partition", "offset", op, tbl AS "table",
+    CASE WHEN op = 'd' THEN json_type(j, '$.payload.before') ELSE json_type(j, '$.payload.after') END AS img,
+    try_cast({img('user_id')} AS BIGINT) AS uid,
+    {img('first_name')} AS first_name, {img('last_name')} AS last_name, {img('email')} AS email,
+    {img('resume_path')} AS resume_path
+  FROM env
+  WHERE op IN ('c', 'u', 'r', 'd') AND kind IN ('create', 'update', 'delete', 'snapshot') AND db = 'portal' AND tbl = 'user_app'
+), valid_changes AS (
+  SELECT *, uid::INTEGER AS user_id FROM changes WHERE img = 'OBJECT' AND uid BETWEEN -2147483648 AND 2147483647
+), current_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "offset" DESC, "partition" DESC) AS rn FROM valid_changes
+  ) WHERE rn = 1
+), live AS (SELECT * FROM current_rows WHERE op <> 'd')"""
+
+
+def _reasons_cte() -> str:
+    return f"""texts AS ({TEXT_EXTRACT_SQL}),
+reasons AS (
+  SELECT l.*, CASE WHEN {_unsafe('l.resume_path')} THEN 'unsafe' WHEN t.path IS NULL THEN 'missing'
+                   WHEN t.error IS NOT NULL THEN 'corrupt' WHEN length(t.text) = 0 THEN 'empty' END AS reason,
+         t.text
+  FROM valid_changes l LEFT JOIN texts t ON t.path = l.resume_path
+)"""
+
+
+CANDIDATE_INDEX_SQL = f"""
+WITH {_current_cte()},
+{_reasons_cte()},
+deciding AS (
+  SELECT * FROM reasons
+  WHERE op = 'd' OR resume_path IS NULL OR resume_path = '' OR reason IS NULL
+), governing AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "offset" DESC, "partition" DESC) AS rk FROM deciding
+  ) WHERE rk = 1 AND NOT (op = 'd' OR resume_path IS NULL OR resume_path = '')
+)
+{_documents_select('governing')}
+"""
+
+ORPHAN_FILES_SQL = f"""
+WITH {_current_cte()}
+SELECT path, octet_length(content)::BIGINT AS bytes FROM resume_files
+WHERE path NOT IN (SELECT resume_path FROM live WHERE resume_path IS NOT NULL)
+"""
+
+MISSING_RESUMES_SQL = f"""
+WITH {_current_cte()},
+texts AS ({TEXT_EXTRACT_SQL})
+SELECT l.user_id, l.resume_path,
+  CASE WHEN {_unsafe('l.resume_path')} THEN 'unsafe' WHEN t.path IS NULL THEN 'missing'
+       WHEN t.error IS NOT NULL THEN 'corrupt' WHEN length(t.text) = 0 THEN 'empty' END AS reason
+FROM live l LEFT JOIN texts t ON t.path = l.resume_path
+WHERE l.resume_path IS NOT NULL AND reason IS NOT NULL
+"""
+
+SHARED_PATHS_SQL = f"""
+WITH {_current_cte()}
+SELECT resume_path, count(*) AS users FROM live WHERE resume_path IS NOT NULL GROUP BY resume_path HAVING count(*) >= 2
+"""
+
+EMAIL_DUPLICATES_SQL = rf"""
+WITH {_current_cte()},
+norm AS (SELECT user_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email FROM live WHERE email IS NOT NULL)
+SELECT email, list_sort(list(user_id)) AS user_ids FROM norm GROUP BY email HAVING count(*) >= 2
+"""
+
+RESUME_VERSIONS_SQL = f"""
+WITH {_current_cte()}
+SELECT user_id, count(DISTINCT resume_path) AS paths, count(*) AS changes
+FROM valid_changes WHERE op IN ('c', 'u', 'r') GROUP BY user_id
+"""
