@@ -424,3 +424,64 @@ FROM idx GROUP BY 1
 COMPANY_LEVEL_SQL = _live_jobs_sql("""
 SELECT company, level, contract_type, count(*) AS jobs FROM idx GROUP BY ALL
 """)
+
+
+def _changes_with_fields_sql(select: str, where: str = "TRUE") -> str:
+    return f"""
+WITH {_job_changes_cte()},
+kept AS (SELECT * FROM changes WHERE img = 'OBJECT' AND img_id BETWEEN -2147483648 AND 2147483647 AND {where})
+{select}"""
+
+
+COMPOSE_SQL = f"""
+WITH {_job_changes_cte()}
+SELECT "partition", "offset",
+  concat_ws(' ', json_extract_string(j, '$.payload.after.title'), json_extract_string(j, '$.payload.after.description')) AS text
+FROM changes WHERE op IN ('c', 'u') AND img = 'OBJECT' AND img_id BETWEEN -2147483648 AND 2147483647
+"""
+
+SNAPSHOT_AS_OF_SQL = _changes_with_fields_sql("""
+, gov AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY img_id ORDER BY "offset" DESC, "partition" DESC) AS r2
+                        FROM kept) WHERE r2 = 1 AND op <> 'd')
+SELECT img_id::INTEGER AS job_id, json_extract_string(j, '$.payload.after.title') AS title,
+  json_extract_string(j, '$.payload.after.company') AS company, json_extract_string(j, '$.payload.after.category') AS category,
+  floor(epoch(try_cast(json_extract_string(j, '$.payload.after.update_date') AS TIMESTAMPTZ)))::BIGINT AS update_date,
+  "offset" AS last_offset
+FROM gov
+""", "source_ts_ms <= 1719792000000")
+
+VERSION_HISTORY_SQL = _changes_with_fields_sql("""
+, seq AS (SELECT *, lead(source_ts_ms) OVER (PARTITION BY img_id ORDER BY "offset") AS nxt,
+                 lead("offset") OVER (PARTITION BY img_id ORDER BY "offset") AS nxt_off FROM kept)
+SELECT img_id::INTEGER AS job_id, "offset", op, source_ts_ms AS valid_from, nxt AS valid_to, nxt_off IS NULL AS is_current,
+  CASE WHEN op = 'd' THEN json_extract_string(j, '$.payload.before.title') ELSE json_extract_string(j, '$.payload.after.title') END AS title
+FROM seq WHERE op <> 'd'
+""")
+
+LIFETIME_SQL = _changes_with_fields_sql("""
+, opens AS (SELECT img_id, arg_min(source_ts_ms, "offset") AS opened_ms, min("offset") AS open_off
+            FROM kept WHERE op IN ('c', 'r') GROUP BY img_id),
+closes AS (SELECT v.img_id, arg_min(v.source_ts_ms, v."offset") AS closed_ms FROM kept v JOIN opens o USING (img_id)
+           WHERE v.op = 'd' AND v."offset" > o.open_off GROUP BY v.img_id)
+SELECT img_id::INTEGER AS job_id, opened_ms, closed_ms, (closed_ms - opened_ms) / 86400000.0 AS days
+FROM opens JOIN closes USING (img_id)
+""")
+
+RECRUITERS_SQL = f"""
+WITH created AS (
+  {_changes_with_fields_sql('''SELECT try_cast(json_extract_string(j, '$.payload.after.user_id') AS BIGINT) AS rid, count(DISTINCT img_id) AS created
+  FROM kept WHERE op = 'c' GROUP BY 1''')}
+), live AS (
+  {_live_jobs_sql('SELECT user_id AS rid, count(*) AS live FROM idx WHERE user_id IS NOT NULL GROUP BY 1')}
+)
+SELECT coalesce(c.rid, l.rid)::INTEGER AS user_id, coalesce(created, 0) AS created, coalesce(live, 0) AS live
+FROM (SELECT * FROM created WHERE rid BETWEEN -2147483648 AND 2147483647) c FULL JOIN live l ON c.rid = l.rid
+"""
+
+TOP_TERMS_BY_CATEGORY_SQL = _live_jobs_sql(r"""
+, t AS (SELECT lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS category, unnest(tokens) AS token FROM idx),
+c AS (SELECT category, token, count(*) AS occurrences FROM t GROUP BY ALL)
+SELECT category, "rank", token, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY occurrences DESC, token ASC)::INTEGER AS "rank" FROM c
+) WHERE "rank" <= 20
+""")

@@ -462,3 +462,39 @@ def split_by_route(records: DataFrame) -> dict[str, DataFrame]:
     out = {spec.name: joined.where(F.col("route") == spec.name).drop("route", "reason") for spec in SPECS.values()}
     out["rejected"] = joined.where(F.col("route") == "rejected").drop("route")
     return out
+
+TOPIC_TABLES_SQL = """
+SELECT DISTINCT topic, CASE WHEN contains(topic, '.') THEN regexp_extract(topic, '[^.]*$') ELSE topic END AS table_name
+FROM change_log
+"""
+
+TABLE_FILTER_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM change_log
+WHERE regexp_extract(topic, '([^.]*[.])?[^.]*$') IN ('portal.job', 'portal.user_app')
+   OR (NOT contains(topic, '.') AND topic IN ('portal.job', 'portal.user_app'))
+"""
+
+OP_FILTER_SQL = f"""
+WITH {ENVELOPE_CTE_SQL}
+SELECT topic, "partition", "offset", op FROM env
+WHERE kind IN ('create', 'update', 'delete', 'snapshot', 'other', 'schema_change') AND (op IS NULL OR op IN ('c', 'u'))
+"""
+
+CORRUPT_IDS_SQL = f"""
+WITH {ENVELOPE_CTE_SQL},
+keyed AS (SELECT *, CASE WHEN tbl = 'job' THEN job_key ELSE user_key END AS raw_id FROM env
+          WHERE kind IN ('create', 'update', 'delete', 'snapshot', 'other') AND tbl IN ('job', 'user_app'))
+SELECT topic, "partition", "offset", raw_id FROM keyed
+WHERE raw_id IS NOT NULL AND raw_id NOT BETWEEN -2147483648 AND 2147483647
+"""
+
+LATE_RECORDS_SQL = f"""
+WITH {ENVELOPE_CTE_SQL},
+scan AS (
+  SELECT topic, "partition", "offset", source_ts_ms,
+    max(source_ts_ms) OVER (PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM env WHERE kind IN ('create', 'update', 'delete', 'snapshot', 'other', 'schema_change') AND source_ts_ms IS NOT NULL
+)
+SELECT topic, "partition", "offset", prev_max - source_ts_ms AS behind_ms FROM scan WHERE prev_max > source_ts_ms
+"""

@@ -103,3 +103,19 @@ FROM documents
 
 # Reference SQL (DuckDB) for the whole-corpus cleaning.
 CLEAN_CORPUS_SQL = _clean_corpus_sql()
+
+
+def _step_sql(column: str, name: str) -> str:
+    return f"SELECT doc_id, {tx.clean_sql('text')[column] if column != 'words' else _words_sql()} AS {name} FROM documents"
+
+
+def _words_sql() -> str:
+    inner = tx.clean_sql("text")["tokens_clean"]
+    # The tokenizer is the list inside the stop-word filter.
+    return inner[len("list_filter("): inner.index(", lambda x: NOT list_contains(")]
+
+
+TOKENIZE_SQL = _step_sql("words", "tokens")
+REMOVE_STOPWORDS_SQL = _step_sql("tokens_clean", "tokens_clean")
+DROP_SHORT_TOKENS_SQL = _step_sql("tokens", "tokens")
+DOCUMENT_FROM_TOKENS_SQL = _step_sql("document", "document")
