@@ -5,8 +5,15 @@ from docforge.operators import entities
 
 def brute(tokens, phrases):
     keys = {tuple(p.split()) for p in phrases}
-    spans = [(i, j) for i in range(len(tokens)) for j in range(i + 1, len(tokens) + 1) if tuple(tokens[i:j]) in keys]
-    spans = [s for s in spans if not any(o != s and o[0] <= s[0] and o[1] >= s[1] for o in spans)]
+    longest = max((len(k) for k in keys), default=0)
+    spans = [(i, j) for i in range(len(tokens)) for j in range(i + 1, min(len(tokens), i + longest) + 1)
+             if tuple(tokens[i:j]) in keys]
+    near = {}
+    for s in spans:
+        near.setdefault(s[0], []).append(s)
+    # A containing span starts at most ``longest`` positions earlier.
+    spans = [s for s in spans if not any(o != s and o[0] <= s[0] and o[1] >= s[1]
+                                         for k in range(s[0] - longest, s[0] + 1) for o in near.get(k, []))]
     spans.sort(key=lambda s: (s[0], -(s[1] - s[0])))
     kept, last = [], -1
     for s, e in spans:
