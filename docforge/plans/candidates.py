@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docforge.functions.attachments import is_unsafe_path
 from docforge.functions.text import empty_tokens, clean_text
 from docforge.operators.components import component_table, star_edges
 from docforge.operators.records import latest_per_key, table_changes
@@ -245,11 +244,6 @@ def candidate_resume_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return resume_versions(change_log(spark, base_dir))
 
 
-def _unused(_: object) -> None:
-    return None
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["is_unsafe_path"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -53,7 +53,7 @@ def topic_tables(records: DataFrame) -> DataFrame:
 
 
 def table_filter(records: DataFrame, include: list[str] = ("portal.job", "portal.user_app")) -> DataFrame:
-    """Records of the listed ``db.table`` names, judged by the topic; tombstones kept."""
+    """Records of the listed ``db.table`` names, decided by the topic; tombstones kept."""
     return distinct_records(records.where(topic_db_table("topic").isin(list(include))))
 
 
@@ -102,16 +102,16 @@ def route_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     for spec in SPECS.values():
         known = known | ((F.col("db") == spec.db) & (F.col("table") == spec.name))
     rid = row_key()
-    def verdict(route, reason):
+    def routed(route, reason):
         return F.struct(F.lit(route).alias("r"), F.lit(reason).cast("string").alias("why"))
 
     route = (
-        F.when(F.col("kind") == "tombstone", verdict("skipped", "tombstone"))
-        .when(F.col("kind") == "malformed", verdict("rejected", "malformed"))
-        .when(F.col("kind") == "no_payload", verdict("rejected", "no_payload"))
-        .when(F.col("kind") == "schema_change", verdict("skipped", "schema_change"))
-        .when(~known, verdict("rejected", "unknown_table"))
-        .when(rid.isNull() | ~in_int32(rid), verdict("rejected", "corrupt_row"))
+        F.when(F.col("kind") == "tombstone", routed("skipped", "tombstone"))
+        .when(F.col("kind") == "malformed", routed("rejected", "malformed"))
+        .when(F.col("kind") == "no_payload", routed("rejected", "no_payload"))
+        .when(F.col("kind") == "schema_change", routed("skipped", "schema_change"))
+        .when(~known, routed("rejected", "unknown_table"))
+        .when(rid.isNull() | ~in_int32(rid), routed("rejected", "corrupt_row"))
         .otherwise(F.struct(F.col("table").alias("r"), F.lit(None).cast("string").alias("why")))
     )
     out = d.select(

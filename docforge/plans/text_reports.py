@@ -87,7 +87,7 @@ def custom_stage_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     extra = stages.ShortTokenFilter(inputCol="tokens", outputCol="tokens_long", minLength=3)
     pipeline = stages.build_cleaner("text", extra_stages=[extra])
     path = f"{checkpoint_root(spark)}/docforge/custom_cleaner"
-    pipeline.fit(docs.limit(1)).write().overwrite().save(path)
+    pipeline.fit(docs).write().overwrite().save(path)
     model = stages.PipelineModel.load(path)
     out = stages.apply_cleaner(model, docs, "text", "document")
     return out.select("doc_id", "document", "tokens", "tokens_clean", "tokens_long")
