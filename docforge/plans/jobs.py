@@ -485,3 +485,37 @@ SELECT category, "rank", token, occurrences FROM (
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY occurrences DESC, token ASC)::INTEGER AS "rank" FROM c
 ) WHERE "rank" <= 20
 """)
+
+
+def refresh_only_updates(records: DataFrame, ignore: tuple[str, ...] = ("update_date",)) -> DataFrame:
+    """Per job: updates, and how many of them change nothing but ``ignore`` fields.
+
+    Such updates (a refresh job re-saving a posting) leave the search document unchanged,
+    so an indexer can skip re-cleaning them.  Both images must be present.
+    """
+    from docforge.operators.records import decode, is_row_change
+    from docforge.schemas import RECORD_KEY, row_wire_schema
+    from docforge.sources.change_log import distinct_records
+
+    d = decode(widen(records), row_wire_schema(JOB))
+    ups = d.where(
+        is_row_change()
+        & (F.col("db") == JOB.db)
+        & (F.col("table") == JOB.name)
+        & (F.col("op") == "u")
+        & F.col("before").isNotNull()
+        & F.col("after").isNotNull()
+        & F.col("after.job_id").between(-(2**31), 2**31 - 1)
+    )
+    same = F.lit(True)
+    for name in JOB.field_names:
+        if name not in ignore:
+            same = same & F.col("before")[name].eqNullSafe(F.col("after")[name])
+    rows = distinct_records(ups.select(*RECORD_KEY, F.col("after.job_id").cast("int").alias("job_id"), same.alias("_same")))
+    return rows.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("updates"), F.sum(F.col("_same").cast("int")).cast("bigint").alias("refresh_only")
+    ).withColumn("refresh_share", F.col("refresh_only") / F.col("updates"))
+
+
+def noop_job_updates(spark, base_dir: str) -> DataFrame:
+    return refresh_only_updates(_log(spark, base_dir))

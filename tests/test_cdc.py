@@ -131,3 +131,15 @@ def test_replay_groups(spark):
     assert got == {(0, 2), (2, 1)}
     kinds_out = {(r["kind"], r["records"], r["resent"]) for r in log_reports.record_kinds(frame(spark, rows)).collect()}
     assert kinds_out == {("create", 2, 1), ("update", 1, 0)}
+
+
+def test_refresh_only_updates(spark):
+    base = job_row(1, title="Cook")
+    rows = [
+        record(0, envelope("job", "c", base)),
+        record(1, envelope("job", "u", dict(base, update_date="2024-02-01T00:00:00Z"), base)),
+        record(2, envelope("job", "u", dict(base, title="Chef"), base)),
+        record(2, envelope("job", "u", dict(base, title="Chef"), base)),
+    ]
+    got = jobs.refresh_only_updates(frame(spark, rows)).collect()
+    assert [(r["job_id"], r["updates"], r["refresh_only"], r["refresh_share"]) for r in got] == [(1, 2, 1, 0.5)]
