@@ -14,17 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set up on first use in local mode."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        getter = getattr(spark.sparkContext, "getCheckpointDir", None)
-        root = getter() if getter else None
+    """The shared checkpoint folder of this session, set up on first use in local mode.
+
+    The folder named by ``spark.checkpoint.dir`` is also made the context's checkpoint
+    folder when the setting arrived after the context started.
+    """
+    sc = spark.sparkContext
+    getter = getattr(sc, "getCheckpointDir", None)
+    current = getter() if getter else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="docforge-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
