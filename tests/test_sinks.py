@@ -59,3 +59,24 @@ def test_old_replay_cannot_revive_deleted(spark, scratch):
     stale = frame(spark, [record(2, envelope("job", "c", job_row(2, title="Waiter")))])
     sink.upsert(spark, jobs.job_changes(stale, jobs.INDEX_OPS, distinct=False), target, "job_id", jobs.enrich_jobs)
     assert live(sink.read_live(spark, target)) == EXPECTED
+
+
+def test_upsert_any_split_and_replay_equals_full_index(spark, scratch, data_dir):
+    import random
+
+    from docforge.sources.tables import change_log
+
+    records = change_log(spark, f"{data_dir}/sf0.001")
+    full = jobs.job_index(records).select("job_id", "offset", "document").collect()
+    top = records.agg(F.max("offset")).first()[0]
+    for seed in (1, 2, 3):
+        rnd = random.Random(seed)
+        cuts = sorted(rnd.sample(range(1, top), 2))
+        bounds = [(-1, cuts[0]), (cuts[0], cuts[1]), (cuts[1], top)]
+        target = f"{scratch}/split{seed}"
+        slices = [records.where((F.col("offset") > lo) & (F.col("offset") <= hi)) for lo, hi in bounds]
+        replay = rnd.randrange(3)
+        for s in slices + [slices[replay]]:
+            sink.upsert(spark, jobs.job_changes(s, jobs.INDEX_OPS, distinct=False), target, "job_id", jobs.enrich_jobs)
+        got = sink.read_live(spark, target).select("job_id", "offset", "document").collect()
+        assert sorted(got) == sorted(full)
