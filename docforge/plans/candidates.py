@@ -403,3 +403,32 @@ WITH {_current_cte()}
 SELECT user_id, count(DISTINCT resume_path) AS paths, count(*) AS changes
 FROM valid_changes WHERE op IN ('c', 'u', 'r') GROUP BY user_id
 """
+
+HAS_ATTACHMENT_SQL = f"""
+WITH {_candidate_requests_cte()}
+SELECT "partition", "offset", user_id, resume_path FROM requests
+"""
+
+NONEMPTY_TEXT_SQL = f"""
+SELECT path, text FROM ({TEXT_EXTRACT_SQL}) WHERE text IS NOT NULL AND length(text) > 0
+"""
+
+ATTACHMENT_JOIN_SQL = f"""
+WITH {_candidate_requests_cte()},
+good AS ({NONEMPTY_TEXT_SQL})
+SELECT r."partition", r."offset", r.user_id, r.resume_path, g.text
+FROM requests r JOIN good g ON g.path = r.resume_path WHERE NOT {_unsafe('r.resume_path')}
+"""
+
+
+def _store_backfill_sql() -> str:
+    from docforge.functions.text import clean_sql
+
+    clean = clean_sql("text")
+    return f"""
+SELECT path, {clean['document']} AS document, {clean['tokens']} AS tokens, {clean['tokens_clean']} AS tokens_clean
+FROM ({NONEMPTY_TEXT_SQL})
+"""
+
+
+STORE_BACKFILL_SQL = _store_backfill_sql()
