@@ -18,16 +18,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docforge.llm.rows import one_row_each
 from docforge.llm.text import fold_ascii
 from docforge.runtime import persist_cut, work_dir
 from docforge.sources.tables import table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-#: State settings for the time of a run: disk-backed, with one memory bound per executor.
+#: State settings for the time of a run: disk-backed, with one memory bound per executor, and
+#: without the megabytes that each of many small stores would otherwise reserve for its logs.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -123,14 +126,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
                        sha256(fold_ascii(F.col("text"))).alias("digest"))
     same = rows["id"].eqNullSafe(F.col("doc_id")) & (rows["digest"] == F.col("gone"))
     dropped = verdicts.where("not kept").select("doc_id", F.col("digest").alias("gone")).distinct()
-    left = rows.join(dropped, same, "left_anti")
-    # Rows that repeat with their id: few, so only they are grouped by their text.
-    repeated = verdicts.where("kept and group_size > 1").groupBy("digest").count().where("count > 1").select("digest")
-    repeated = persist_cut(repeated)
-    if not repeated.isEmpty():
-        again = left.join(repeated, "digest", "left_semi").dropDuplicates(["digest"])
-        left = left.join(repeated, "digest", "left_anti").unionByName(again)
-    return left.select("row.*")
+    return one_row_each(rows.join(dropped, same, "left_anti"), "digest").select("row.*")
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
