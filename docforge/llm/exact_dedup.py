@@ -5,7 +5,7 @@ id and the file that holds its content.  A stream aggregates the arrivals by dig
 RocksDB state that never expires, so a later run over the same state folder sees every
 text that came before.  The state of a digest holds the largest id, that document's
 locator and the number of arrivals; texts never enter it.  Where a digest occurs more
-than once, the texts themselves are compared with the retained document's.
+than once, the texts themselves are compared, those of earlier runs through their locators.
 
 The aggregate reduces each task's arrivals before they are shuffled, so a text that makes
 up a third of the corpus costs one row per task.
@@ -13,6 +13,7 @@ up a third of the corpus costs one row per task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,16 +43,16 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def update_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
-    """Feed the arrivals in a folder that the state has not seen yet to it.
+def update_state(spark: SparkSession, state: str) -> DataFrame:
+    """Feed the arrivals that the state has not seen yet to it.
 
-    ``state`` is a shared folder that holds the stream's checkpoint and the latest value of
-    each digest that a run touched.  Returns ``(digest, keep_id, locator, group_size)`` for
+    ``state`` is a shared folder that holds the arrivals of all runs, the stream's checkpoint
+    and the latest value of each digest that a run touched.  Returns ``(digest, keep_id, locator, group_size)`` for
     every digest seen so far.  A batch that runs again after a failure overwrites its own
     output.
     """
     retained = (
-        spark.readStream.schema(ARRIVAL).parquet(arrivals)
+        spark.readStream.schema(ARRIVAL).option("recursiveFileLookup", "true").parquet(f"{state}/arrivals")
         .groupBy("digest")
         .agg(F.max(F.struct("doc_id", "locator")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
     )
@@ -79,40 +80,51 @@ def update_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
                          F.col("last.keep.locator").alias("locator"), F.col("last.group_size").alias("group_size"))
 
 
-def _collisions(texts: DataFrame, retained: DataFrame) -> DataFrame:
-    """Digests under which a text differs from the retained document's, byte by byte."""
-    hits = texts.join(retained.where("group_size > 1").select("digest", "keep_id"), "digest")
-    kept = (
-        hits.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        .groupBy("digest").agg(F.min("text").alias("kept_text"))
-    )
-    return hits.join(kept, "digest").where(F.col("text") != F.col("kept_text")).select("digest").distinct()
+def _contents(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), fold_ascii(F.col("text")).alias("text"),
+                        F.input_file_name().alias("locator"))
+    return texts.withColumn("digest", digest(F.col("text")))
+
+
+def _collisions(texts: DataFrame) -> DataFrame:
+    """Digests under which not all texts are the same, byte by byte."""
+    ends = texts.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
+    return ends.where(F.col("least") != F.col("most")).select("digest")
 
 
 def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
-                     state: str | None = None) -> DataFrame:
+                     state: str | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """``(doc_id, digest, keep_id, group_size, kept)`` for every row of ``docs``.
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty.  Of equal
     texts the row with the largest ``doc_id`` stays; null ids come last.  A row that repeats
     with its id is kept each time here; :func:`drop_duplicates` leaves one.  Different texts
-    that share a digest are told apart by their bytes.  ``state`` names a shared folder whose
-    state the documents continue; by default each call starts afresh.  Columns other than
-    ``doc_id`` and ``text`` are ignored.
+    that share a digest are told apart by their bytes.  Columns other than ``doc_id`` and
+    ``text`` are ignored.
+
+    By default each call starts afresh.  ``state`` names a shared folder whose state the
+    documents continue, and ``earlier`` holds the documents that it has seen, whose texts the
+    new ones are compared with.
     """
     spark = docs.sparkSession
-    work = work_dir(spark, "exact-dedup")
-    texts = docs.select("doc_id", fold_ascii(F.col("text")).alias("text")).withColumn("digest", digest(F.col("text")))
-    located = docs.select(digest(fold_ascii(F.col("text"))).alias("digest"), F.col("doc_id").cast("bigint").alias("doc_id"),
-                          F.input_file_name().alias("locator"))
-    located.write.parquet(f"{work}/arrivals/run")
-    retained = persist_cut(update_state(spark, f"{work}/arrivals/run", state or f"{work}/state"))
-    arrivals = spark.read.schema(ARRIVAL).parquet(f"{work}/arrivals/run").drop("locator")
+    state = state or work_dir(spark, "exact-dedup")
+    run = f"{state}/arrivals/{uuid.uuid4().hex}"
+    texts = _contents(docs, digest)
+    texts.select("digest", "doc_id", "locator").write.parquet(run)
+    retained = persist_cut(update_state(spark, state))
+    arrivals = spark.read.schema(ARRIVAL).parquet(run).drop("locator")
     verdicts = arrivals.join(retained.drop("locator"), "digest")
-    collided = persist_cut(_collisions(texts, retained))
+    everything = texts
+    if earlier is not None:
+        # Only the documents that the state retained, found by their files and ids.
+        places = retained.where("group_size > 1").select("digest", F.col("keep_id").alias("doc_id"), "locator").distinct()
+        same = [F.col("old.digest") == F.col("at.digest"), F.col("old.locator") == F.col("at.locator"),
+                F.col("old.doc_id").eqNullSafe(F.col("at.doc_id"))]
+        everything = texts.unionByName(_contents(earlier, digest).alias("old").join(places.alias("at"), same, "left_semi"))
+    collided = persist_cut(_collisions(everything))
     if not collided.isEmpty():
         unsure = texts.join(collided, "digest")
-        groups = unsure.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        groups = everything.join(collided, "digest").groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         verdicts = verdicts.join(collided, "digest", "left_anti").unionByName(
             unsure.join(groups, ["digest", "text"]).select("digest", "doc_id", "keep_id", "group_size"))
     return verdicts.select("doc_id", "digest", "keep_id", "group_size",
