@@ -73,14 +73,10 @@ def rotating_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) ->
     return sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
 
 
-def _small(sources: DataFrame) -> DataFrame:
-    """The table of sources, to be broadcast if it is small enough to be."""
-    return F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
-
-
-def _join(rows: DataFrame, sources: DataFrame) -> DataFrame:
+def _join(rows: DataFrame, sources: DataFrame, few: bool = False) -> DataFrame:
+    """Add the columns of each row's source; a table of ``few`` sources is broadcast."""
     named = sources.withColumnRenamed("source", "_source")
-    return rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    return rows.join(F.broadcast(named) if few else named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
 def _tilt() -> Column:
@@ -93,39 +89,41 @@ def _rate(most: float) -> Column:
     return F.round(F.when(full, F.lit(float(most))).otherwise(F.least(raw, F.lit(float(most)))), 9)
 
 
-def solve_multipliers(sizes: DataFrame, sources: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+def solve_multipliers(sizes: DataFrame, sources: DataFrame, few: bool, most: float = MOST_COPIES) -> DataFrame:
     """Add each source's ``multiplier`` to the table of sources.
 
     Newton's method on the dual, kept within the bounds that the signs of earlier errors set.
+    All sources take their step in the same pass over the counts.
     """
-    counts = persist_cut(sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
-    state = persist_cut(sources.withColumns({
-        "multiplier": F.lit(0.0), "low": F.lit(None).cast("double"), "high": F.lit(None).cast("double"), "solved": F.lit(False)}))
-    words = F.col("n") * F.col("size")
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
+    counts = persist_cut(sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).coalesce(cores))
+    state = sources.withColumns({"multiplier": F.lit(0.0), "low": F.lit(None).cast("double"),
+                                 "high": F.lit(None).cast("double"), "solved": F.col("source_size") == 0})
+    words, rate = F.col("n") * F.col("size"), _rate(most)
+    error = F.col("reached") - F.col("target")
+    low = F.when(error < 0, F.col("multiplier")).otherwise(F.col("low"))
+    high = F.when(error > 0, F.col("multiplier")).otherwise(F.col("high"))
+    newton = F.col("multiplier") - error / F.nullif(F.col("slope"), F.lit(0.0))
+    # Without a bound on one side, a step goes no further than twice as far out.
+    reach = 1 + F.abs("multiplier")
+    halfway = F.coalesce((F.col("low") + F.col("high")) / 2, F.col("multiplier") - F.signum("error") * reach)
+    inside = (newton > F.coalesce("low", F.col("multiplier") - reach)) & (newton < F.coalesce("high", F.col("multiplier") + reach))
     for _ in range(MOST_STEPS):
-        rate = _rate(most)
-        sums = _join(counts, _small(state.where("not solved"))).groupBy("source").agg(
+        sums = _join(counts, state, few).groupBy("source").agg(
             F.sum(words * rate).alias("reached"),
             F.sum(F.when(rate < most, words * rate * _tilt()).otherwise(0.0)).alias("slope"))
-        error = F.col("reached") - F.col("target")
-        low = F.when(error < 0, F.col("multiplier")).otherwise(F.col("low"))
-        high = F.when(error > 0, F.col("multiplier")).otherwise(F.col("high"))
-        newton = F.col("multiplier") - error / F.nullif(F.col("slope"), F.lit(0.0))
-        # Without a bound on one side, a step goes no further than twice as far out.
-        reach = 1 + F.abs("multiplier")
-        halfway = F.coalesce((F.col("low") + F.col("high")) / 2, F.col("multiplier") - F.signum("error") * reach)
-        inside = (newton > F.coalesce("low", F.col("multiplier") - reach)) & (newton < F.coalesce("high", F.col("multiplier") + reach))
         moved = (
-            _join(state.drop("solved"), sums).withColumns({"error": error, "low": low, "high": high})
-            .withColumn("solved", F.abs("error") <= TOLERANCE * F.col("target"))
+            _join(sums, state, few).withColumns({"error": error, "low": low, "high": high})
+            .withColumn("solved", F.col("solved") | (F.abs("error") <= TOLERANCE * F.col("target")))
             .withColumn("multiplier", F.when(F.col("solved"), F.col("multiplier")).when(inside, newton).otherwise(halfway))
             .select(state.columns)
         )
-        done = state.join(moved.select(F.col("source").alias("_s")), F.col("source").eqNullSafe(F.col("_s")), "left_anti")
-        state = persist_cut(done.withColumn("solved", F.lit(True)).unionByName(moved))
+        state = persist_cut(moved.coalesce(1) if few else moved)
         if state.where("not solved").isEmpty():
             break
-    return state.drop("low", "high", "solved")
+    solved = state.select("source", "multiplier")
+    empty = sources.where("source_size = 0").select("source", F.lit(0.0).alias("multiplier"))
+    return _join(sources, solved.unionByName(empty), few)
 
 
 def _rounding(most: float) -> dict[str, Column]:
@@ -140,9 +138,9 @@ def _rounding(most: float) -> dict[str, Column]:
             "step": F.when(part > 0, F.floor((part - chance) * PRIORITY_STEPS))}
 
 
-def set_cuts(sizes: DataFrame, sources: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+def set_cuts(sizes: DataFrame, sources: DataFrame, few: bool, most: float = MOST_COPIES) -> DataFrame:
     """Add ``cuts`` to the table of sources: per length class, the lowest step that is rounded up."""
-    rated = _join(sizes, _small(sources)).withColumns(_rounding(most))
+    rated = _join(sizes, sources, few).withColumns(_rounding(most))
     sums = persist_cut(rated.groupBy("source", "kind", "step").agg(
         F.sum("size").alias("words"), F.sum(F.col("size") * F.col("part")).alias("expected"),
         F.sum(F.col("size") * F.col("whole")).alias("certain")))
@@ -150,19 +148,21 @@ def set_cuts(sizes: DataFrame, sources: DataFrame, most: float = MOST_COPIES) ->
         F.sum("certain").alias("certain"),
         *[F.sum(F.when(F.col("kind") == i, F.col("expected")).otherwise(0.0)).alias(f"expected{i}") for i in range(len(CLASS_FLOORS))])
     later = sum((F.col(f"expected{i}") for i in range(1, len(CLASS_FLOORS))), F.lit(0.0))
-    state = _join(sources, totals).withColumn("need", F.col("target") - F.col("certain") - later).withColumn(
+    state = _join(sources, totals, few).withColumn("need", F.col("target") - F.col("certain") - later).withColumn(
         "cuts", F.array().cast("array<bigint>"))
     upward = Window.partitionBy("source").orderBy(F.desc("step"))
     for i in range(len(CLASS_FLOORS)):
         none = state.select("source", F.lit(PRIORITY_STEPS + 1).cast("bigint").alias("step"), F.lit(0).cast("bigint").alias("words"))
         steps = sums.where((F.col("kind") == i) & F.col("step").isNotNull()).select("source", "step", "words").unionByName(none)
-        reached = _join(steps.withColumn("sum", F.sum("words").over(upward)), state.select("source", "need"))
+        reached = _join(steps.withColumn("sum", F.sum("words").over(upward)), state.select("source", "need"), few)
         best = reached.groupBy("source").agg(
             F.min(F.struct(F.abs(F.col("sum") - F.col("need")).alias("error"), "sum", "step")).alias("best"))
         following = F.col(f"expected{i + 1}") if i + 1 < len(CLASS_FLOORS) else F.lit(0.0)
-        state = persist_cut(
-            _join(state, best).withColumn("need", F.col("need") - F.col("best.sum") + following)
-            .withColumn("cuts", F.concat("cuts", F.array("best.step"))).drop("best"))
+        state = (
+            _join(state, best, few).withColumn("need", F.col("need") - F.col("best.sum") + following)
+            .withColumn("cuts", F.concat("cuts", F.array("best.step"))).drop("best")
+        )
+        state = persist_cut(state.coalesce(1) if few else state)
     return state.select(*sources.columns, "cuts")
 
 
@@ -173,19 +173,23 @@ def copies(most: float = MOST_COPIES) -> Column:
     return (r["whole"] + up.cast("bigint")).cast("int")
 
 
-def mixing_plan(sizes: DataFrame, most: float = MOST_COPIES) -> DataFrame:
-    """One row a source for ``(doc_id, source, size)`` rows: its size, target, multiplier and cuts."""
+def mix(rows: DataFrame, sizes: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+    """Add ``copies`` and the columns of its source's plan to each row.
+
+    ``sizes`` holds ``doc_id``, ``source`` and ``size`` of the rows, which have them too.
+    """
     sources = persist_cut(weighted_targets(rotating_weights(sizes), most))
-    return set_cuts(sizes, solve_multipliers(sizes, sources, most), most)
+    few = sources.count() <= BROADCAST_SOURCES
+    plan = set_cuts(sizes, solve_multipliers(sizes, sources, few, most), few, most)
+    return _join(rows, plan, few).withColumn("copies", copies(most))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, how many words the mix takes from it, beside its source's target."""
     docs = table(spark, base_dir, "documents")
     sizes = persist_cut(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    rows = _join(sizes, _small(mixing_plan(sizes))).withColumn("copies", copies())
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
-                       "source", "copies")
+    return mix(sizes, sizes).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                                    "source", "copies")
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -195,6 +199,5 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     cost nothing, so one copy of them stays.  An empty table gives an empty mix.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    plan = mixing_plan(persist_cut(rows.drop("row")))
-    mixed = _join(rows, _small(plan)).withColumn("copies", F.when(F.col("size") > 0, copies()).otherwise(1))
+    mixed = mix(rows, persist_cut(rows.drop("row"))).withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(1))
     return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
