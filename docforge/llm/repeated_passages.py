@@ -8,6 +8,10 @@ the cluster; ties go by document, so a passage that a third of all documents sha
 over many tasks.  Each suffix is then compared with the nearest suffixes of other documents
 before and after it, and the match is extended to the right and to the left.
 
+The nearest suffixes share the most to the right, and in a second order the most to the left.
+Together they bound what any document can share there.  Where a bound allows for a passage that
+neither neighbour has, all passages of the least length around that place are looked up by hash.
+
 Words are compared by 32-bit codes.  The suffixes on the borders of two partitions are
 compared once more among themselves, a few rows for each partition.
 """
@@ -33,8 +37,8 @@ MIN_WORDS, SEED_WORDS = 50, 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 SUFFIX = "suffix binary, before binary, doc_id bigint, word bigint"
-MATCH = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("other_id", pa.int64()),
-                   ("suffix", pa.binary()), ("before", pa.binary()), ("word", pa.int64())])
+MATCH = pa.schema([("doc_id", pa.int64()), ("word", pa.int64()), ("ahead", pa.int64()), ("after", pa.int64()),
+                   ("start", pa.int64()), ("stop", pa.int64()), ("other_id", pa.int64()), ("suffix", pa.binary()), ("before", pa.binary())])
 
 
 def word_codes(text: str | None) -> np.ndarray:
@@ -105,6 +109,12 @@ def _common(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     return np.minimum(differ.argmax(axis=1), most)
 
 
+def _matrix(column: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of each row, filled up with zeros, and their number."""
+    data = b"".join(x.ljust(4 * width, b"\0") for x in column)
+    return np.frombuffer(data, ">u4").reshape(-1, width), np.fromiter(map(len, column), np.int64, len(column)) // 4
+
+
 class _Neighbours:
     """Compares sorted suffixes, batch by batch, with the nearest ones of other documents."""
 
@@ -113,13 +123,12 @@ class _Neighbours:
         self.rows: list[tuple[bytes, bytes, int, int]] = []
         self.first = True
 
-    def _matrix(self, column: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        width = 4 * self.min_words
-        return (np.frombuffer(b"".join(x.ljust(width, b"\0") for x in column), ">u4").reshape(-1, self.min_words),
-                np.fromiter(map(len, column), np.int64, len(column)) // 4)
-
     def add(self, rows: list[tuple[bytes, bytes, int, int]], last: bool = False) -> list[dict]:
-        """Matches of all suffixes that are followed by one of another document, or by none."""
+        """What the suffixes that are followed by one of another document, or by none, share.
+
+        ``ahead`` and ``after`` are the most words that a neighbour shares on either side; a
+        match has the span and the document of the best neighbour.
+        """
         rows = self.rows + rows
         if not rows:
             return []
@@ -132,23 +141,27 @@ class _Neighbours:
         end = len(doc) if last else int(starts[-1])
         found = []
         if end > begin:
-            right, right_size = self._matrix(suffix)
-            left, left_size = self._matrix(before)
+            right, right_size = _matrix(suffix, self.min_words)
+            left, left_size = _matrix(before, self.min_words)
             at = np.arange(begin, end)
             best = np.zeros(len(at), np.int64)
-            spans = np.zeros((len(at), 3), np.int64)
+            spans, most = np.zeros((len(at), 3), np.int64), np.zeros((len(at), 2), np.int64)
             for other in (starts[run[at]] - 1, np.r_[starts, len(doc)][run[at] + 1]):
                 real = np.flatnonzero((other >= 0) & (other < len(doc)))
                 i, j = at[real], other[real]
                 after = _common(right[i], right[j], np.minimum(right_size[i], right_size[j]))
                 ahead = _common(left[i], left[j], np.minimum(left_size[i], left_size[j]))
+                most[real] = np.maximum(most[real], np.stack([ahead, after], axis=1))
                 better = after + ahead > best[real]
                 best[real[better]] = (after + ahead)[better]
                 spans[real[better]] = np.stack([ahead, after, doc[j]], axis=1)[better]
-            for k in np.flatnonzero(best >= self.min_words).tolist():
-                ahead, after, other_id = spans[k].tolist()
-                word = words[begin + k]
-                found.append({"doc_id": ids[begin + k], "start": word - ahead, "stop": word + after, "other_id": other_id})
+            for k, (total, (left_most, right_most), (ahead, after, other_id)) in enumerate(zip(best.tolist(), most.tolist(), spans.tolist())):
+                if left_most + right_most:
+                    word = words[begin + k]
+                    row = {"doc_id": ids[begin + k], "word": word, "ahead": left_most, "after": right_most}
+                    if total >= self.min_words:
+                        row |= {"start": word - ahead, "stop": word + after, "other_id": other_id}
+                    found.append(row)
         if not last and len(starts) > 1:
             # Keep one row of the document before the last run, and the run itself.
             self.rows, self.first = rows[int(starts[-1]) - 1 :], False
@@ -175,7 +188,41 @@ def _compare(suffixes: DataFrame, min_words: int) -> DataFrame:
         edge = {*edge, *near.rows}
         yield pa.RecordBatch.from_pylist([dict(zip(("suffix", "before", "doc_id", "word"), x)) for x in edge], MATCH)
 
-    return suffixes.mapInArrow(compare, "doc_id bigint, start bigint, stop bigint, other_id bigint, " + SUFFIX.replace(", doc_id bigint", ""))
+    return suffixes.mapInArrow(compare, "doc_id bigint, word bigint, ahead bigint, after bigint, start bigint, stop bigint, other_id bigint, suffix binary, before binary")
+
+
+def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """Passages of ``min_words`` words that the neighbours have left open.
+
+    ``bounds`` says how far a suffix's document can share words with others, and how far its
+    matches reach.  All suffixes that begin like an open one are looked at.
+    """
+    covered = (F.col("start") <= F.col("word") - F.col("ahead")) & (F.col("stop") >= F.col("word") + F.col("after"))
+    possible = bounds.where(F.col("ahead") + F.col("after") >= min_words)
+    held = suffixes.join(possible, ["doc_id", "word"]).withColumn("seed", F.expr(f"substring(suffix, 1, {4 * seed_words})"))
+    held = persist_cut(held.withColumn("open", ~F.coalesce(covered, F.lit(False))))
+    asked = held.join(held.where("open").select("seed").distinct(), "seed", "left_semi").select("doc_id", "word", "ahead", "after", "suffix", "before")
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("passage", pa.int64())])
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                rows = batch.slice(at, 4096)
+                ids, words, ahead, after = (rows.column(c).to_numpy() for c in ("doc_id", "word", "ahead", "after"))
+                right, left = (_matrix(rows.column(c).to_pylist(), min_words)[0] for c in ("suffix", "before"))
+                codes = np.concatenate([left[:, ::-1], right], axis=1).astype(np.uint64)
+                hashes = np.zeros((len(codes), min_words + 1), np.uint64)
+                for j in range(min_words):
+                    hashes = hashes * MIX + codes[:, j : j + min_words + 1]
+                begin = np.arange(-min_words, 1)[None, :]
+                row, place = np.nonzero((begin >= -ahead[:, None]) & (begin + min_words <= after[:, None]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[row]), pa.array(words[row] + place - min_words), pa.array(hashes[row, place].view(np.int64))], schema=schema)
+
+    found = persist_cut(asked.mapInArrow(passages, "doc_id bigint, start bigint, passage bigint"))
+    several = found.groupBy("passage").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    other = F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    return found.join(several, "passage").select("doc_id", "start", (F.col("start") + min_words).alias("stop"), other.alias("other_id"))
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
@@ -183,9 +230,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
 
     Passages have ``min_words`` words or more; those that overlap in a document are joined.
     ``other_id`` is one of the documents that hold (a part of) it, and the end is exclusive.
-    A suffix is held against its neighbours: where three documents share different parts of one
-    passage, the one with the longest common continuation decides what is reported.  Rows
-    without an id are left out, and null and short texts share nothing.
+    Rows without an id are left out, and null and short texts share nothing.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -203,7 +248,11 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
         compared = spark.read.parquet(folder)
         borders = compared.where("suffix IS NOT NULL").select("suffix", "before", "doc_id", "word")
         found += [compared, _compare(borders.coalesce(1).sortWithinPartitions(*order), min_words)]
-    matches = reduce(DataFrame.unionByName, found).where("suffix IS NULL")
+    compared = persist_cut(reduce(DataFrame.unionByName, found).where("suffix IS NULL").drop("suffix", "before"))
+    bounds = compared.groupBy("doc_id", "word").agg(F.max("ahead").alias("ahead"), F.max("after").alias("after"),
+                                                    F.min("start").alias("start"), F.max("stop").alias("stop"))
+    near = compared.where("start IS NOT NULL").select("doc_id", "start", "stop", "other_id")
+    matches = near.unionByName(_looked_up(suffixes, bounds, min_words, seed_words))
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     joined = matches.select("doc_id", "start", "stop", "other_id", F.coalesce((F.col("start") > reached).cast("int"), F.lit(0)).alias("new"))
