@@ -32,15 +32,25 @@ class Network(NamedTuple):
     output_offset: np.ndarray  # one
 
 
-def sample_chunks(text: str | None, count: int, seed: int) -> list[bytes]:
-    """Up to ``count`` chunks from anywhere in a text, each filled up with zero bytes."""
+def sample_chunks(text: str | None, least: int, most: int, seed: int) -> list[bytes]:
+    """``least`` chunks from anywhere in a text and an eighth of the others, ``most`` at most.
+
+    The strongest response grows with the number of chunks, so long texts have to show more.
+    The last chunk is filled up with zero bytes.
+    """
     data = (text or "").encode("utf-8", "replace")
     starts = np.arange(max(1, -(-len(data) // HALF) - 1)) * HALF
+    count = min(most, least + len(starts) // 8)
     if len(starts) > count:
         starts = np.random.default_rng(seed).choice(starts, count, replace=False)
     return [data[s : s + 2 * HALF + WIDTH - 1].ljust(2 * HALF + WIDTH - 1, b"\0") for s in starts]
 
 
+def with_share(net: Network, share: float) -> Network:
+    """A network that was fitted to equally weighted labels, for a given share of label 1."""
+    return net._replace(output_offset=(net.output_offset + np.log(share / (1 - share))).astype(np.float32))
+
+
 def constant(label: int) -> Network:
     """A network that gives every text the same label."""
     zeros = [np.zeros_like(x) for x in _start(np.random.default_rng(0))]
@@ -53,6 +63,10 @@ def _start(rng: np.random.Generator) -> Network:
                    draw(FILTERS, HIDDEN, scale=0.5), np.zeros(HIDDEN, np.float32), draw(HIDDEN, scale=0.3), np.zeros(1, np.float32))
 
 
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
+
+
 def _respond(net: Network, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes that each filter reads, its responses, the share of each in the mean, and the mean."""
     size = 2 * HALF
@@ -79,7 +93,7 @@ def _gradients(net: Network, data: np.ndarray, owner: np.ndarray, target: np.nda
     units = np.maximum(mean @ net.hidden + net.hidden_offset, 0)
     first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     top = np.maximum.reduceat(units, first, axis=0)
-    chance = 1 / (1 + np.exp(-(top @ net.output + net.output_offset)))
+    chance = _chance(top @ net.output + net.output_offset)
     d_logit = (weight * (chance - target) / len(target)).astype(np.float32)
     spread = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(owner)]))
     winner = (units == top[spread]) & (units > 0)
@@ -98,8 +112,11 @@ def _gradients(net: Network, data: np.ndarray, owner: np.ndarray, target: np.nda
                    top.T @ d_logit, d_logit.sum(keepdims=True))
 
 
-def train(chunks: list[list[bytes]], labels: list[int], epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 7) -> Network:
-    """Fit a network to texts given by sampled chunks; both labels weigh the same."""
+def train(chunks: list[list[bytes]], labels: list[int], epochs: int = 8, batch: int = 512, rate: float = 0.01, seed: int = 7) -> Network:
+    """Fit a network to texts given by sampled chunks; both labels weigh the same.
+
+    A step takes as many texts as have about ``batch`` chunks, which bounds its memory.
+    """
     rng = np.random.default_rng(seed)
     net = _start(rng)
     target = np.array(labels, np.float32)
@@ -108,11 +125,11 @@ def train(chunks: list[list[bytes]], labels: list[int], epochs: int = 8, batch:
     data = [np.frombuffer(b"".join(c), np.uint8).reshape(len(c), -1) for c in chunks]
     _fit_scale(net, np.concatenate(data[:256]))
     mean, square, step = [np.zeros_like(x) for x in net], [np.zeros_like(x) for x in net], 0
-    steps = epochs * -(-len(data) // batch)
+    sizes = np.array([len(x) for x in data])
+    steps = epochs * (sizes.sum() // batch + 1)
     for _ in range(epochs):
         order = rng.permutation(len(data))
-        for at in range(0, len(order), batch):
-            rows = order[at : at + batch]
+        for rows in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // batch)) + 1):
             owner = np.repeat(np.arange(len(rows)), [len(data[i]) for i in rows])
             slopes = _gradients(net, np.concatenate([data[i] for i in rows]), owner, target[rows], weights[rows])
             step += 1
@@ -155,4 +172,4 @@ class Scorer:
         mean = (sums[1:] + sums[:-1]) / np.maximum(known[1:] + known[:-1], 1)[:, None]
         net = self.net
         top = np.maximum(mean @ net.hidden + net.hidden_offset, 0).max(0)
-        return float(1 / (1 + np.exp(-(top @ net.output + net.output_offset[0]))))
+        return float(_chance(top @ net.output + net.output_offset[0]))

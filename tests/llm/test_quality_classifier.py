@@ -20,7 +20,7 @@ def test_score_equals_the_plain_network():
     net = byte_network._start(np.random.default_rng(1))
     scorer = byte_network.Scorer(net)
     for text in ("", "a", "abc é", "x" * 255, "word " * 77, "some words. " * 40):
-        data = np.frombuffer(b"".join(byte_network.sample_chunks(text, 99, 0)), np.uint8).reshape(-1, 2 * byte_network.HALF + byte_network.WIDTH - 1)
+        data = np.frombuffer(b"".join(byte_network.sample_chunks(text, 99, 99, 0)), np.uint8).reshape(-1, 2 * byte_network.HALF + byte_network.WIDTH - 1)
         units = np.maximum(byte_network._respond(net, data)[3] @ net.hidden + net.hidden_offset, 0).max(0)
         assert abs(scorer.score(text) - 1 / (1 + np.exp(-(units @ net.output + net.output_offset[0])))) < 1e-4
 
