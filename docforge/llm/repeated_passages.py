@@ -12,7 +12,8 @@ The nearest suffixes share the most to the right, and in a second order the most
 Together they bound what any document can share there.  Where a bound allows for a passage that
 neither neighbour has, all passages of the least length around that place are looked up by hash.
 
-Words are compared by 32-bit codes.  The suffixes on the borders of two partitions are
+Words are compared by 24-bit codes.  What later steps read again is written sorted, so that
+equal passages stand together and take little room.  The suffixes on the borders of two partitions are
 compared once more among themselves, a few rows for each partition.
 """
 
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +36,21 @@ MIN_WORDS, SEED_WORDS = 50, 8
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+CODE_BYTES = 3
+
+#: Places that are broadcast to find their suffixes again; more are joined by a shuffle.
+BROADCAST_PLACES = 200_000
+
 SUFFIX = "suffix binary, before binary, doc_id bigint, word bigint"
-MATCH = pa.schema([("doc_id", pa.int64()), ("word", pa.int64()), ("ahead", pa.int64()), ("after", pa.int64()),
-                   ("start", pa.int64()), ("stop", pa.int64()), ("other_id", pa.int64()), ("suffix", pa.binary()), ("before", pa.binary())])
+COMPARED = "doc_id bigint, word bigint, ahead bigint, after bigint, start bigint, stop bigint, other_id bigint, suffix binary, before binary, border boolean"
+MATCH = pa.schema([*((name, pa.int64()) for name in ("doc_id", "word", "ahead", "after", "start", "stop", "other_id")),
+                   ("suffix", pa.binary()), ("before", pa.binary()), ("border", pa.bool_())])
 
 
 def word_codes(text: str | None) -> np.ndarray:
     """A code for each word; words are runs of anything but ASCII white space, A-Z lower-cased."""
     words = (text or "").encode("utf-8", "replace").translate(FOLD).split()
-    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> np.uint32(8)
 
 
 def minimisers(codes: np.ndarray, min_words: int, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,11 +96,11 @@ def _suffixes(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
             for doc_id, text, seeds in zip(*(batch.column(c) for c in ("doc_id", "text", "seeds"))):
                 codes = word_codes(text.as_py())
                 places, found = minimisers(codes, min_words, seed_words)
-                ordered = codes.astype(">u4")
+                ordered = codes.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - CODE_BYTES :]
                 backward = ordered[::-1]
                 for at in places[np.isin(found, seeds.values.to_numpy())].tolist():
                     rows.append({"suffix": ordered[at : at + min_words].tobytes(), "doc_id": doc_id.as_py(), "word": at,
-                                 "before": backward[len(codes) - at : len(codes) - at + min_words].tobytes()})
+                                 "before": backward[len(codes) - at : len(codes) - at + min_words - seed_words].tobytes()})
                 if len(rows) >= 20_000:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows = []
@@ -111,8 +117,10 @@ def _common(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
 
 def _matrix(column: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes of each row, filled up with zeros, and their number."""
-    data = b"".join(x.ljust(4 * width, b"\0") for x in column)
-    return np.frombuffer(data, ">u4").reshape(-1, width), np.fromiter(map(len, column), np.int64, len(column)) // 4
+    data = np.frombuffer(b"".join(x.ljust(CODE_BYTES * width, b"\0") for x in column), np.uint8)
+    codes = np.zeros((len(column), width, 4), np.uint8)
+    codes[:, :, 4 - CODE_BYTES :] = data.reshape(len(column), width, CODE_BYTES)
+    return codes.view(">u4")[:, :, 0].astype(np.uint32), np.fromiter(map(len, column), np.int64, len(column)) // CODE_BYTES
 
 
 class _Neighbours:
@@ -156,12 +164,12 @@ class _Neighbours:
                 best[real[better]] = (after + ahead)[better]
                 spans[real[better]] = np.stack([ahead, after, doc[j]], axis=1)[better]
             for k, (total, (left_most, right_most), (ahead, after, other_id)) in enumerate(zip(best.tolist(), most.tolist(), spans.tolist())):
-                if left_most + right_most:
-                    word = words[begin + k]
-                    row = {"doc_id": ids[begin + k], "word": word, "ahead": left_most, "after": right_most}
-                    if total >= self.min_words:
-                        row |= {"start": word - ahead, "stop": word + after, "other_id": other_id}
-                    found.append(row)
+                word = words[begin + k]
+                row = {"doc_id": ids[begin + k], "word": word, "ahead": left_most, "after": right_most,
+                       "suffix": suffix[begin + k], "before": before[begin + k], "border": False}
+                if total >= self.min_words:
+                    row |= {"start": word - ahead, "stop": word + after, "other_id": other_id}
+                found.append(row)
         if not last and len(starts) > 1:
             # Keep one row of the document before the last run, and the run itself.
             self.rows, self.first = rows[int(starts[-1]) - 1 :], False
@@ -170,28 +178,40 @@ class _Neighbours:
         return found
 
 
-def _compare(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """Matches of sorted suffixes, and the suffixes on the borders of each partition."""
+def _compare(suffixes: DataFrame, order: list[str], min_words: int, parts: int) -> DataFrame:
+    """All suffixes, written in order, with what they share with their neighbours.
+
+    The suffixes on the borders of the partitions come twice, as compared within their
+    partition and as compared with each other.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near, edge, opening = _Neighbours(min_words), [], True
         for batch in batches:
             rows = list(zip(*(batch.column(c).to_pylist() for c in ("suffix", "before", "doc_id", "word"))))
             for row in rows if opening else ():
-                if edge and row[2] != edge[0][2]:
+                edge.append(row)
+                if row[2] != edge[0][2]:
                     opening = False
-                    edge.append(row)
                     break
-                edge.append(row)
             for at in range(0, len(rows), 4096):
                 yield pa.RecordBatch.from_pylist(near.add(rows[at : at + 4096]), MATCH)
         yield pa.RecordBatch.from_pylist(near.add([], last=True), MATCH)
         edge = {*edge, *near.rows}
-        yield pa.RecordBatch.from_pylist([dict(zip(("suffix", "before", "doc_id", "word"), x)) for x in edge], MATCH)
+        yield pa.RecordBatch.from_pylist([dict(zip(("suffix", "before", "doc_id", "word", "border"), (*x, True))) for x in edge], MATCH)
+
+    sort = lambda rows: rows.sortWithinPartitions(*order).mapInArrow(compare, COMPARED)
+    compared = _stored(sort(suffixes.repartitionByRange(parts, *order)))
+    borders = sort(compared.where("border").select("suffix", "before", "doc_id", "word").coalesce(1))
+    return compared.unionByName(borders).where("NOT border").drop("border")
 
-    return suffixes.mapInArrow(compare, "doc_id bigint, word bigint, ahead bigint, after bigint, start bigint, stop bigint, other_id bigint, suffix binary, before binary")
 
+def _stored(rows: DataFrame) -> DataFrame:
+    folder = work_dir(rows.sparkSession, "suffix-array")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
 
-def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+
+def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int) -> DataFrame:
     """Passages of ``min_words`` words that the neighbours have left open.
 
     ``bounds`` says how far a suffix's document can share words with others, and how far its
@@ -199,9 +219,11 @@ def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int, seed_word
     """
     covered = (F.col("start") <= F.col("word") - F.col("ahead")) & (F.col("stop") >= F.col("word") + F.col("after"))
     possible = bounds.where(F.col("ahead") + F.col("after") >= min_words)
-    held = suffixes.join(possible, ["doc_id", "word"]).withColumn("seed", F.expr(f"substring(suffix, 1, {4 * seed_words})"))
-    held = persist_cut(held.withColumn("open", ~F.coalesce(covered, F.lit(False))))
-    asked = held.join(held.where("open").select("seed").distinct(), "seed", "left_semi").select("doc_id", "word", "ahead", "after", "suffix", "before")
+    unsure = possible.where(~F.coalesce(covered, F.lit(False))).select("seed").distinct()
+    places = persist_cut(possible.join(unsure, "seed", "left_semi").select("doc_id", "word", "ahead", "after"))
+    if places.count() <= BROADCAST_PLACES:
+        places = F.broadcast(places)
+    asked = suffixes.select("doc_id", "word", "suffix", "before").join(places, ["doc_id", "word"])
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("passage", pa.int64())])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,25 +256,22 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    seeds = persist_cut(_seeds(docs, min_words, seed_words))
+    seeds = _stored(_seeds(docs, min_words, seed_words))
     several = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
     wanted = seeds.join(several, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
     suffixes = _suffixes(docs.join(wanted, "doc_id"), min_words, seed_words)
-    suffixes = persist_cut(suffixes)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = []
-    # Neighbours share the most to the right in one order and the most to the left in the other.
-    for order in (["suffix", "before", "doc_id", "word"], ["before", "suffix", "doc_id", "word"]):
-        folder = work_dir(spark, "suffix-array")
-        _compare(suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order), min_words).write.parquet(folder)
-        compared = spark.read.parquet(folder)
-        borders = compared.where("suffix IS NOT NULL").select("suffix", "before", "doc_id", "word")
-        found += [compared, _compare(borders.coalesce(1).sortWithinPartitions(*order), min_words)]
-    compared = persist_cut(reduce(DataFrame.unionByName, found).where("suffix IS NULL").drop("suffix", "before"))
-    bounds = compared.groupBy("doc_id", "word").agg(F.max("ahead").alias("ahead"), F.max("after").alias("after"),
-                                                    F.min("start").alias("start"), F.max("stop").alias("stop"))
-    near = compared.where("start IS NOT NULL").select("doc_id", "start", "stop", "other_id")
-    matches = near.unionByName(_looked_up(suffixes, bounds, min_words, seed_words))
+    forward = _compare(suffixes, ["suffix", "before", "doc_id", "word"], min_words, parts)
+    backward = _compare(forward.select(F.lit(b"").alias("suffix"), "before", "doc_id", "word"),
+                        ["before", "doc_id", "word"], min_words, parts)
+    seed = F.xxhash64(F.expr(f"substring(suffix, 1, {CODE_BYTES * seed_words})")).alias("seed")
+    reach = ["doc_id", "word", "ahead", "after", "start", "stop"]
+    bounds = _stored(
+        forward.select(*reach, seed).unionByName(backward.select(*reach, F.lit(None).cast("bigint").alias("seed")))
+        .groupBy("doc_id", "word").agg(*[F.max(c).alias(c) for c in ("ahead", "after", "stop", "seed")], F.min("start").alias("start"))
+    )
+    near = forward.where("start IS NOT NULL").select("doc_id", "start", "stop", "other_id")
+    matches = near.unionByName(_looked_up(forward, bounds, min_words))
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     joined = matches.select("doc_id", "start", "stop", "other_id", F.coalesce((F.col("start") > reached).cast("int"), F.lit(0)).alias("new"))
