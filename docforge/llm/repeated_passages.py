@@ -101,9 +101,9 @@ def _suffixes(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
                 for at in places[np.isin(found, seeds.values.to_numpy())].tolist():
                     rows.append({"suffix": ordered[at : at + min_words].tobytes(), "doc_id": doc_id.as_py(), "word": at,
                                  "before": backward[len(codes) - at : len(codes) - at + min_words - seed_words].tobytes()})
-                if len(rows) >= 20_000:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows = []
+                    if len(rows) >= 20_000:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows = []
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return docs.mapInArrow(find, SUFFIX)
