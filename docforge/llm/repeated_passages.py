@@ -38,8 +38,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 CODE_BYTES = 3
 
-#: Places that are broadcast to find their suffixes again; more are joined by a shuffle.
-BROADCAST_PLACES = 200_000
+#: Rows of a few numbers that are broadcast; a longer table is joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 SUFFIX = "suffix binary, before binary, doc_id bigint, word bigint"
 COMPARED = "doc_id bigint, word bigint, ahead bigint, after bigint, start bigint, stop bigint, other_id bigint, suffix binary, before binary, border boolean"
@@ -211,40 +211,53 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
-def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int) -> DataFrame:
-    """Passages of ``min_words`` words that the neighbours have left open.
+def _sized(rows: DataFrame) -> DataFrame:
+    """A stored table, to be broadcast if it is small enough to be."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
-    ``bounds`` says how far a suffix's document can share words with others, and how far its
-    matches reach.  All suffixes that begin like an open one are looked at.
-    """
-    covered = (F.col("start") <= F.col("word") - F.col("ahead")) & (F.col("stop") >= F.col("word") + F.col("after"))
-    possible = bounds.where(F.col("ahead") + F.col("after") >= min_words)
-    unsure = possible.where(~F.coalesce(covered, F.lit(False))).select("seed").distinct()
-    places = persist_cut(possible.join(unsure, "seed", "left_semi").select("doc_id", "word", "ahead", "after"))
-    if places.count() <= BROADCAST_PLACES:
-        places = F.broadcast(places)
-    asked = suffixes.select("doc_id", "word", "suffix", "before").join(places, ["doc_id", "word"])
+
+def _windows(rows: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, start, passage)``: hashes of all runs of ``min_words`` words that a suffix's
+    row shows between ``first`` and ``last``, places relative to the suffix."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("passage", pa.int64())])
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
-                rows = batch.slice(at, 4096)
-                ids, words, ahead, after = (rows.column(c).to_numpy() for c in ("doc_id", "word", "ahead", "after"))
-                right, left = (_matrix(rows.column(c).to_pylist(), min_words)[0] for c in ("suffix", "before"))
+                part = batch.slice(at, 4096)
+                ids, words, first, last = (part.column(c).to_numpy() for c in ("doc_id", "word", "first", "last"))
+                (right, right_size), (left, left_size) = (_matrix(part.column(c).to_pylist(), min_words) for c in ("suffix", "before"))
                 codes = np.concatenate([left[:, ::-1], right], axis=1).astype(np.uint64)
                 hashes = np.zeros((len(codes), min_words + 1), np.uint64)
                 for j in range(min_words):
                     hashes = hashes * MIX + codes[:, j : j + min_words + 1]
                 begin = np.arange(-min_words, 1)[None, :]
-                row, place = np.nonzero((begin >= -ahead[:, None]) & (begin + min_words <= after[:, None]))
+                first, last = np.maximum(first, -left_size), np.minimum(last, right_size)
+                row, place = np.nonzero((begin >= first[:, None]) & (begin + min_words <= last[:, None]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[row]), pa.array(words[row] + place - min_words), pa.array(hashes[row, place].view(np.int64))], schema=schema)
 
-    found = persist_cut(asked.mapInArrow(passages, "doc_id bigint, start bigint, passage bigint"))
-    several = found.groupBy("passage").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    return rows.select("doc_id", "word", "first", "last", "suffix", "before").mapInArrow(find, "doc_id bigint, start bigint, passage bigint")
+
+
+def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int) -> DataFrame:
+    """Passages of ``min_words`` words that the neighbours have left open.
+
+    ``bounds`` says how far a suffix's document can share words with others, and how far its
+    matches reach.  The open passages are held against all suffixes that begin alike.
+    """
+    covered = (F.col("start") <= F.col("word") - F.col("ahead")) & (F.col("stop") >= F.col("word") + F.col("after"))
+    left_open = (F.col("ahead") + F.col("after") >= min_words) & ~F.coalesce(covered, F.lit(False))
+    unsure = _stored(bounds.where(left_open).select("doc_id", "word", "seed", (-F.col("ahead")).alias("first"), F.col("after").alias("last")))
+    texts = suffixes.select("doc_id", "word", "seed", "suffix", "before")
+    asked = _windows(texts.drop("seed").join(_sized(unsure.drop("seed")), ["doc_id", "word"]), min_words)
+    asked = _stored(asked.distinct())
+    seeds = _stored(unsure.select("seed").distinct())
+    alike = texts.join(_sized(seeds), "seed", "left_semi").withColumns({"first": F.lit(-min_words).cast("bigint"), "last": F.lit(min_words).cast("bigint")})
+    held = _windows(alike, min_words).join(_sized(_stored(asked.select("passage").distinct())), "passage", "left_semi")
+    several = held.groupBy("passage").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     other = F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    return found.join(several, "passage").select("doc_id", "start", (F.col("start") + min_words).alias("stop"), other.alias("other_id"))
+    return asked.join(several, "passage").select("doc_id", "start", (F.col("start") + min_words).alias("stop"), other.alias("other_id"))
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
@@ -264,10 +277,11 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
     forward = _compare(suffixes, ["suffix", "before", "doc_id", "word"], min_words, parts)
     backward = _compare(forward.select(F.lit(b"").alias("suffix"), "before", "doc_id", "word"),
                         ["before", "doc_id", "word"], min_words, parts)
-    seed = F.xxhash64(F.expr(f"substring(suffix, 1, {CODE_BYTES * seed_words})")).alias("seed")
+    seed = F.xxhash64(F.expr(f"substring(suffix, 1, {CODE_BYTES * seed_words})"))
+    forward = forward.withColumn("seed", seed)
     reach = ["doc_id", "word", "ahead", "after", "start", "stop"]
     bounds = _stored(
-        forward.select(*reach, seed).unionByName(backward.select(*reach, F.lit(None).cast("bigint").alias("seed")))
+        forward.select(*reach, "seed").unionByName(backward.select(*reach, F.lit(None).cast("bigint").alias("seed")))
         .groupBy("doc_id", "word").agg(*[F.max(c).alias(c) for c in ("ahead", "after", "stop", "seed")], F.min("start").alias("start"))
     )
     near = forward.where("start IS NOT NULL").select("doc_id", "start", "stop", "other_id")
