@@ -4,6 +4,9 @@ A page is cut into blocks at its block-level tags.  The first pass decides what
 density and boilerplate containers (menus, footers, adverts, comments and the like) mark a
 block as bad; an article container, or length with a high density of stop words, as good.
 Short or otherwise ambiguous blocks then inherit the label of the nearest decided block.
+
+Names of classes often say what a page has, not what a container is.  So a class must name
+boilerplate as a whole, and a container that holds most of the page's text is no boilerplate.
 """
 
 from __future__ import annotations
@@ -39,10 +42,20 @@ CONTAINERS = frozenset("""
 """.split())
 BREAKS = CONTAINERS | frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary".split())
 
-#: Words in a class, id or role that mark a container as boilerplate.
-MARKED = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|
-    comments?|disqus|replies|sidebar|side-bar|complementary|menu|nav\w*|breadcrumbs?|pagination|footer|share|sharing|social|
-    related|recommend\w*|newsletter|subscribe|signup|login|search|widget)(?![a-z])""", re.X)
+#: Elements that hold the page or its article, whatever their attributes say.
+UNMARKED = frozenset("html body main article".split())
+
+#: Words of a class, id or role that name boilerplate; the second kind follows an article.
+MARKED = re.compile(r"""ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|
+    sidebar|complementary|menu|nav\w*|breadcrumbs?|pagination|share|sharing|social|newsletter|subscribe|signup|login|search|widget""", re.X)
+TRAILING = re.compile(r"comments?|disqus|replies|footer|related|recommend\w*")
+#: Words that may stand beside these in one name, as in "site-footer" but not in "has-footer".
+BESIDE = frozenset("""
+    also area article articles bar block blog body bottom box btn button buttons center col column container desktop entry fixed
+    float form global google group head header holder icon icons inline inner item items latest left like link links list lower
+    main may mobile more outer page pane panel policy popular post posts primary right row secondary section side site slot sticky
+    stories story text thread title tools top unit upper widgets wrap wrapper you
+""".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
@@ -55,15 +68,31 @@ class Block(NamedTuple):
 
 
 class _Container(NamedTuple):
+    """An opened element, the number of the one around it, and what its tag says."""
     name: str
+    outer: int
     bad: bool
-    article: bool
+    marked: bool
+    trailing: bool
+
+
+def _named(attributes: str) -> tuple[bool, bool]:
+    """Whether a class, id or role names boilerplate, and such as follows an article."""
+    marked = trailing = False
+    for value in NAMED.findall(attributes):
+        for name in value.lower().strip("\"'").split():
+            parts = [x for x in re.split(r"[\W\d_]+", name) if x]
+            after = [x for x in parts if TRAILING.fullmatch(x)]
+            own = [x for x in parts if MARKED.fullmatch(x)] or "side bar" in " ".join(parts)
+            if (after or own) and all(x in BESIDE or TRAILING.fullmatch(x) or MARKED.fullmatch(x) for x in parts):
+                marked, trailing = True, trailing or bool(after)
+    return marked, trailing
 
 
-def _decide(text: str, linked: int, container: _Container) -> bool | None:
-    if container.bad or linked > LINK_DENSITY * len(text):
+def _decide(text: str, linked: int, bad: bool, article: bool) -> bool | None:
+    if bad or linked > LINK_DENSITY * len(text):
         return False
-    if container.article:
+    if article:
         return True
     if len(text) >= LEAST_LENGTH:
         words = re.findall(r"\w+", text.lower())
@@ -72,10 +101,40 @@ def _decide(text: str, linked: int, container: _Container) -> bool | None:
     return None
 
 
+def _decided(found: list[tuple[str, int, int]], containers: list[_Container]) -> list[Block]:
+    """The first pass over blocks of ``(text, linked, container)``."""
+    held = [0] * len(containers)
+    for text, linked, container in found:
+        held[container] += max(0, len(text) - linked)
+    most = sum(held) / 2
+    for i in range(len(containers) - 1, 0, -1):
+        # An article counts by itself, so it needs no container around it to be good.
+        if containers[i].name not in ("article", "main"):
+            held[containers[i].outer] += held[i]
+    # Of each container: whether it is bad, in an article, and in something that follows an article.
+    labels = [(False, False, False)]
+    page: list[Block] = []
+    good = False
+    for text, linked, container in found:
+        while len(labels) <= container:
+            c = containers[len(labels)]
+            outer_bad, in_article, follows = labels[c.outer]
+            main = c.name in ("article", "main")
+            after = c.trailing and good
+            bad = c.bad or c.name == "header" and not in_article or c.marked and (after or held[len(labels)] <= most)
+            # An article that begins inside an unclosed advert or a form around the page still counts.
+            inherited = outer_bad and (follows or in_article or not main)
+            labels.append((bad or inherited, main or in_article, after or follows))
+        page.append(Block(text, linked, _decide(text, linked, *labels[container][:2])))
+        good = good or page[-1].decided is True
+    return page
+
+
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text, with what the first pass decides on each."""
-    found: list[Block] = []
-    stack = [_Container("", False, False)]
+    found: list[tuple[str, int, int]] = []
+    containers = [_Container("", 0, False, False, False)]
+    stack = [0]
     pieces: list[str] = []
     linked = at = 0
     link = False
@@ -84,7 +143,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            found.append(Block(text, linked, _decide(text, linked, stack[-1])))
+            found.append((text, linked, stack[-1]))
         pieces.clear()
         linked = 0
 
@@ -116,21 +175,18 @@ def blocks(html: str) -> list[Block]:
             if name not in CONTAINERS:
                 continue
             if closing:
-                opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), None)
+                opened = next((i for i in range(len(stack) - 1, 0, -1) if containers[stack[i]].name == name), None)
                 if opened:
                     del stack[opened:]
                 continue
-            outer = stack[-1]
-            marked = any(MARKED.search(value.lower()) for value in NAMED.findall(attributes))
-            main = name in ("article", "main")
-            bad = name in BOILERPLATE or marked or name == "header" and not outer.article
-            # An article that begins inside an unclosed advert or a form around the page still counts.
-            inherited = outer.bad and not (main and not any(c.article for c in stack))
-            stack.append(_Container(name, bad or inherited, main or outer.article))
+            marked, trailing = (False, False) if name in UNMARKED else _named(attributes)
+            # A form may be put around the whole page.
+            containers.append(_Container(name, stack[-1], name in BOILERPLATE and name != "form", marked or name == "form", trailing))
+            stack.append(len(containers) - 1)
     if at < len(html):
         add(html[at:])
     end_block()
-    return found
+    return _decided(found, containers)
 
 
 def main_text(html: str | None) -> str:

@@ -28,6 +28,25 @@ def test_unclosed_and_odd_markup():
     assert main_text("<p title='" + "<p>" * 20_000).strip() is not None
 
 
+def test_names_of_what_a_page_has_do_not_hide_its_text():
+    story = f"<div><p>{GOOD}</p><p>{GOOD}</p></div>"
+    kept = f"{GOOD}\n{GOOD}"
+    for page in (f'<html class="cookies"><body class="right-sidebar">{story}</body>', f'<article class="post share-enabled">{story}</article>',
+                 f'<main id="search">{story}</main>', f'<div id="page" class="has-sidebar no-comments">{story}</div>',
+                 f'<div class="right-sidebar"><div class="widget">{story}</div></div>', f"<form id=f>{story}</form>"):
+        assert main_text(page) == kept, page
+        assert main_text(page + f'<div class="site-footer"><p>{GOOD}</p></div>') == kept, page
+
+
+def test_boilerplate_goes_from_pages_without_an_article():
+    # All text is made up for the test; the comments are longer than the story.
+    comment = f'<article class="comment-body"><p>{GOOD}</p></article><div><p>{GOOD}</p></div>'
+    for name in ("comments", "comments-area", "comment-list", "disqus_thread", "related-posts"):
+        assert main_text(f'<div class="story"><p>{GOOD}</p></div><div id="{name}">{comment * 4}</div>') == GOOD, name
+    for name in ("sidebar", "side-bar", "cookie-notice", "newsletter-signup", "post__share", "ad-slot-2", "main-nav"):
+        assert main_text(f'<div class="{name}"><p>{GOOD}</p></div><div class="story"><p>{GOOD} A.</p><p>{GOOD} B.</p></div>') == f"{GOOD} A.\n{GOOD} B.", name
+
+
 def test_articles_come_out_whole(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").select("html", extract_text(F.col("html")).alias("text"))
     for html, text in pages.collect():
