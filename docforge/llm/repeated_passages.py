@@ -12,6 +12,10 @@ The nearest suffixes share the most to the right, and in a second order the most
 Together they bound what any document can share there.  Where a bound allows for a passage that
 neither neighbour has, all passages of the least length around that place are looked up by hash.
 
+Neighbours give the spans, but not all documents that hold them.  So each run of the least length
+is linked by hash with its first occurrence, and linked passages form a class.  The first
+occurrences are what has to stay when the copies are removed.
+
 Words are compared by 24-bit codes.  What later steps read again is written sorted, so that
 equal passages stand together and take little room.  The suffixes on the borders of two partitions are
 compared once more among themselves, a few rows for each partition.
@@ -24,10 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docforge.llm.simhash_dedup import FOLD
+from docforge.operators.components import connected_components
 from docforge.runtime import persist_cut, work_dir
 from docforge.sources.tables import table
 
@@ -216,6 +221,14 @@ def _sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def _run_hashes(codes: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of all runs of so many words in each row."""
+    hashes = np.zeros((len(codes), codes.shape[1] - words + 1), np.uint64)
+    for j in range(words):
+        hashes = hashes * MIX + codes[:, j : j + hashes.shape[1]]
+    return hashes
+
+
 def _windows(rows: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, start, passage)``: hashes of all runs of ``min_words`` words that a suffix's
     row shows between ``first`` and ``last``, places relative to the suffix."""
@@ -228,9 +241,7 @@ def _windows(rows: DataFrame, min_words: int) -> DataFrame:
                 ids, words, first, last = (part.column(c).to_numpy() for c in ("doc_id", "word", "first", "last"))
                 (right, right_size), (left, left_size) = (_matrix(part.column(c).to_pylist(), min_words) for c in ("suffix", "before"))
                 codes = np.concatenate([left[:, ::-1], right], axis=1).astype(np.uint64)
-                hashes = np.zeros((len(codes), min_words + 1), np.uint64)
-                for j in range(min_words):
-                    hashes = hashes * MIX + codes[:, j : j + min_words + 1]
+                hashes = _run_hashes(codes, min_words)
                 begin = np.arange(-min_words, 1)[None, :]
                 first, last = np.maximum(first, -left_size), np.minimum(last, right_size)
                 row, place = np.nonzero((begin >= first[:, None]) & (begin + min_words <= last[:, None]))
@@ -260,11 +271,99 @@ def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int) -> DataFr
     return asked.join(several, "passage").select("doc_id", "start", (F.col("start") + min_words).alias("stop"), other.alias("other_id"))
 
 
+def _owned(suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """``(passage, doc_id, start, word, last_id)``: runs of ``min_words`` words by hash, each under its minimiser ``word``.
+
+    Of equal runs in a batch only the first is given, with the last document among them.  Each
+    other suffix gives one run for each suffix that has first ones of its runs, which links the two.
+    """
+    schema = pa.schema([(c, pa.int64()) for c in ("passage", "doc_id", "start", "word", "last_id")])
+    offsets = np.arange(seed_words - min_words, 1)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                ids, words, after = (part.column(c).to_numpy() for c in ("doc_id", "word", "after"))
+                (right, right_size), (left, left_size) = (_matrix(part.column(c).to_pylist(), min_words) for c in ("suffix", "before"))
+                codes = np.concatenate([left[:, ::-1], right], axis=1).astype(np.uint64)
+                seeds = _run_hashes(codes, seed_words)
+                seeds = (seeds ^ (seeds >> np.uint64(31))) * MIX
+                chosen = seeds[:, min_words, None]
+                # A run belongs to the first of the smallest seeds in it.
+                smaller = np.logical_and.accumulate(seeds[:, min_words - 1 : seed_words - 1 : -1] > chosen, axis=1)[:, ::-1]
+                least = np.logical_and.accumulate(seeds[:, min_words:] >= chosen, axis=1)
+                owned = np.concatenate([smaller, np.ones((len(codes), 1), bool)], axis=1) & least
+                owned &= (offsets >= -left_size[:, None]) & (offsets + min_words <= np.minimum(after, right_size)[:, None])
+                row, place = np.nonzero(owned)
+                hashes, start = _run_hashes(codes, min_words)[row, place + seed_words], words[row] + offsets[place]
+                order = np.lexsort((start, ids[row], hashes))
+                row, start, hashes = row[order], start[order], hashes[order]
+                new = np.r_[True, hashes[1:] != hashes[:-1]][: len(row)]
+                begins = np.flatnonzero(new)
+                last = ids[row]
+                last[begins] = ids[row[np.r_[begins[1:], len(row)][: len(begins)] - 1]]
+                others = np.flatnonzero(~new)
+                first_row = row[begins[np.cumsum(new)[others] - 1]]
+                _, linking = np.unique(row[others] * len(codes) + first_row, return_index=True)
+                kept = np.concatenate([begins, others[linking]])
+                columns = hashes[kept].view(np.int64), ids[row[kept]], start[kept], words[row[kept]], last[kept]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+
+    return suffixes.select("doc_id", "word", "after", "suffix", "before").mapInArrow(
+        find, "passage bigint, doc_id bigint, start bigint, word bigint, last_id bigint")
+
+
+def _joined(spans: DataFrame, *keep: Column) -> DataFrame:
+    """``(doc_id, start_word, end_word)`` of spans ``(doc_id, start, stop)``, those that overlap or touch as one."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    joined = spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(0)))
+    return (
+        joined.withColumn("passage", F.sum("new").over(in_order)).groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start_word"), F.max("stop").alias("end_word"), *keep).drop("passage")
+    )
+
+
+def _classed(spans: DataFrame, suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """The spans with their class and the parts of them that stay."""
+    alike = Window.partitionBy("passage")
+    runs = (
+        _owned(suffixes, min_words, seed_words)
+        .withColumns({"low": F.min(F.struct("doc_id", "start", "word")).over(alike), "high": F.max("last_id").over(alike)})
+        .where("low.doc_id < high")
+    )
+    first = F.when((F.col("doc_id") == F.col("low.doc_id")) & (F.col("start") == F.col("low.start")), F.col("start"))
+    # All runs of one minimiser hold it, so together they are one span.
+    places = runs.groupBy("doc_id", "word").agg(
+        F.collect_set(F.struct("low.doc_id", "low.word")).alias("links"), F.min(first).alias("start"), (F.max(first) + min_words).alias("stop"))
+    opened = spans.select("doc_id", F.col("start_word").alias("word"), "start_word")
+    so_far = Window.partitionBy("doc_id").orderBy("word", F.col("start_word").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    places = _stored(
+        places.unionByName(opened, allowMissingColumns=True)
+        .withColumn("node", F.struct("doc_id", F.last("start_word", ignorenulls=True).over(so_far).alias("start_word")))
+        .where("links IS NOT NULL").drop("start_word")
+    )
+    links = places.select("node", F.explode("links").alias("link")).distinct()
+    holders = places.select(F.struct("doc_id", "word").alias("link"), F.col("node").alias("first"))
+    classes = connected_components(links.join(holders, "link").select("node", "first").distinct(), "node", "first")
+    stay = _joined(places.where("start IS NOT NULL").select("doc_id", "start", "stop", "node"), F.min("node").alias("node"))
+    stay = stay.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("stays"))
+    return (
+        spans.withColumn("node", F.struct("doc_id", "start_word")).join(classes, "node", "left").join(stay, "node", "left")
+        .select(*spans.columns, F.coalesce("component", "node").alias("class_id"),
+                F.coalesce("stays", F.array().cast("array<struct<start_word: bigint, end_word: bigint>>")).alias("stays"))
+    )
+
+
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
-    """``(doc_id, start_word, end_word, other_id)`` of each passage that also stands in another document.
+    """``(doc_id, start_word, end_word, other_id, class_id, stays)`` of each passage that also stands in another document.
 
     Passages have ``min_words`` words or more; those that overlap in a document are joined.
     ``other_id`` is one of the documents that hold (a part of) it, and the end is exclusive.
+    Passages that have such a run in common, directly or through others, have the same ``class_id``,
+    which is the place of the first of them.  ``stays`` lists the parts that stand here first: when
+    all other parts of the passages are removed, each shared run is still there once.
     Rows without an id are left out, and null and short texts share nothing.
     """
     spark = docs.sparkSession
@@ -272,7 +371,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
     seeds = _stored(_seeds(docs, min_words, seed_words))
     several = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
     wanted = seeds.join(several, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
-    suffixes = _suffixes(docs.join(wanted, "doc_id"), min_words, seed_words)
+    # Range partitioning reads its input twice, first for a sample.
+    suffixes = _stored(_suffixes(docs.join(wanted, "doc_id"), min_words, seed_words))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     forward = _compare(suffixes, ["suffix", "before", "doc_id", "word"], min_words, parts)
     backward = _compare(forward.select(F.lit(b"").alias("suffix"), "before", "doc_id", "word"),
@@ -286,13 +386,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
     )
     near = forward.where("start IS NOT NULL").select("doc_id", "start", "stop", "other_id")
     matches = near.unionByName(_looked_up(forward, bounds, min_words))
-    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    joined = matches.select("doc_id", "start", "stop", "other_id", F.coalesce((F.col("start") > reached).cast("int"), F.lit(0)).alias("new"))
-    return (
-        joined.withColumn("passage", F.sum("new").over(in_order)).groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start_word"), F.max("stop").alias("end_word"), F.min("other_id").alias("other_id")).drop("passage")
-    )
+    spans = _stored(_joined(matches, F.min("other_id").alias("other_id")))
+    return _classed(spans, forward, min_words, seed_words)
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

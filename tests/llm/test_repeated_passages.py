@@ -27,6 +27,43 @@ def plain_search(rows, least):
     return sorted((i, a, b) for i, (a, b) in spans)
 
 
+def check_classes(rows, found, least):
+    """Classes equal those of a plain search, and each shared run stays where it stands first."""
+    words = {i: (t or "").lower().split() for i, t in rows}
+    places = defaultdict(list)
+    for i in sorted(words):
+        for j in range(len(words[i]) - least + 1):
+            places[tuple(words[i][j : j + least])].append((i, j))
+    span = {(r.doc_id, j): (r.doc_id, r.start_word) for r in found for j in range(r.start_word, r.end_word)}
+    root = {node: node for node in span.values()}
+
+    def top(node):
+        while root[node] != node:
+            node = root[node]
+        return node
+
+    stays = set()
+    for held in places.values():
+        if held[0][0] != held[-1][0]:
+            stays.update((held[0][0], held[0][1] + k) for k in range(least))
+            for place in held[1:]:
+                a, b = sorted((top(span[held[0]]), top(span[place])))
+                root[b] = a
+    assert {(r.doc_id, r.start_word): tuple(r.class_id) for r in found} == {node: top(node) for node in root}
+    assert stays == {(r.doc_id, j) for r in found for part in r.stays for j in range(*part)}
+
+
+def test_a_class_joins_documents_with_other_surroundings(spark):
+    rng = random.Random(3)
+    fresh = lambda n: " ".join(f"w{rng.random():.9f}" for _ in range(n))
+    passage, one, two = fresh(60), (fresh(90), fresh(90)), (fresh(90), fresh(90))
+    rows = [(i, f"{fresh(9)} {a} {passage} {b} {fresh(9)}") for i, (a, b) in enumerate((one, one, two, two), 1)]
+    found = repeated_passages.shared_passages(documents(spark, rows)).collect()
+    assert {r.doc_id: tuple(r.class_id) for r in found} == dict.fromkeys((1, 2, 3, 4), (1, 9))
+    assert {r.doc_id for r in found if not r.stays} == {2, 4}
+    check_classes(rows, found, 50)
+
+
 def test_planted_passages_are_found_and_others_are_not(spark):
     rng = random.Random(8)
     fresh = lambda n: [f"w{rng.random():.9f}" for _ in range(n)]
@@ -41,12 +78,14 @@ def test_planted_passages_are_found_and_others_are_not(spark):
     found = repeated_passages.shared_passages(documents(spark, rows, extra=True)).collect()
     assert sorted((r.doc_id, r.start_word, r.end_word) for r in found) == plain_search(rows, 50)
     assert all(r.other_id != r.doc_id for r in found)
+    check_classes(rows, found, 50)
 
 
 def test_spans_of_a_corpus_match_a_plain_search(spark, data_dir):
     found = repeated_passages.document_passages(spark, f"{data_dir}/sf0.001").collect()
     rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()
     assert sorted((r.doc_id, r.start_word, r.end_word) for r in found) == plain_search(rows, 50)
+    check_classes(rows, found, 50)
 
 
 def test_no_rows_and_no_ids(spark):
