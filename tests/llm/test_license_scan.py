@@ -33,6 +33,24 @@ def test_phrases_notices_and_changed_wording():
     assert scan(changed, PHRASES, COMPILED)["notices"] == []
 
 
+def test_altered_terms_are_refused():
+    whole = {label: re.sub(r"<<any \d+>>", "x", re.sub(r"<<(optional|end)>>", "", t)) for label, t in TEMPLATES if "BE LIABLE" in t}
+    labels = lambda text: [n["label"] for n in scan(text, PHRASES, COMPILED)["notices"]]
+    assert {label: labels(text) for label, text in whole.items()} == {"mit": ["mit"], "bsd": ["bsd"], "isc": ["isc"]}
+    evil = whole["mit"].replace("THE x IS", "The Software shall be used for Good, not Evil. THE x IS")
+    assert evil != whole["mit"] and labels(evil) == []
+    paid = whole["bsd"].replace("Redistributions in binary form must", "Redistributions in binary form must be paid for and must")
+    assert paid != whole["bsd"] and labels(paid) == []
+    assert labels(whole["isc"].replace("DISCLAIMS ALL", "DISCLAIMS SOME")) == []
+
+
+def test_creative_commons_variants():
+    for text, label in {"CC BY 4.0": "cc-by", "CC BY-NC-SA 4.0": "cc-by-nc-sa", "a CC BY-NC-ND license": "cc-by-nc-nd",
+                        "a Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+                        "a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "cc-by-nc-nd"}.items():
+        assert [n["label"] for n in scan(f"Licensed under {text}.", PHRASES, COMPILED)["notices"]] == [label], text
+
+
 def test_places_match_a_plain_search_on_odd_rows(spark, data_dir):
     rows = [(1, None), (2, ""), (3, "mit license mit license"), (3, "mit license mit license"), (4, "xmit license é.mit License"), (5, "mit license " * 30_000)]
     docs = documents(spark, rows, extra=True)
