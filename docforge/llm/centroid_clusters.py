@@ -7,7 +7,8 @@ Vectors are cut into blocks, and each block into shards of a few columns.  A rou
    nearest centroid.
 3. Every shard adds up its columns by centroid, and the sums make the new slice.
 
-Between the steps only distances, labels and sums move.  The shards stay where they are: they are
+Between the steps only distances, labels and sums move, while the shards stay where they are.  Labels
+take a byte a vector or two.  Up to a number of vectors they are broadcast; beyond it the shards are
 dealt by block and shard once, and the labels are dealt to them in the same way.  Whole numbers make
 sums exact, so the result depends neither on the order of the rows nor on how they are split.
 
@@ -35,6 +36,9 @@ BLOCK_ROWS, SHARD_COLUMNS = 2_048, 32
 #: Most components of all centroids together: they are sent to every task.
 MODEL_CELLS = 1 << 22
 
+#: Vectors up to which their labels are broadcast.
+BROADCAST_ROWS = 1 << 24
+
 SHARD = "block bigint, shard int, cells binary"
 
 
@@ -91,11 +95,11 @@ def _nearest(count: int):
     return nearest
 
 
-def _labels(shards: DataFrame, centroids: np.ndarray) -> DataFrame:
+def _labels(shards: DataFrame, centroids: np.ndarray, tasks: int) -> DataFrame:
     """``(block, labels, distances)``: the nearest centroid of every vector; ties go to the smaller number."""
     parts = shards.mapInArrow(_partial_distances(centroids), "block bigint, distances binary")
-    return parts.groupBy("block").agg(F.collect_list("distances").alias("parts")).mapInArrow(
-        _nearest(len(centroids)), "block bigint, labels binary, distances binary")
+    whole = parts.groupBy("block").agg(F.collect_list("distances").alias("parts")).coalesce(tasks)
+    return whole.mapInArrow(_nearest(len(centroids)), "block bigint, labels binary, distances binary")
 
 
 def _sums(count: int, dimensions: int):
@@ -121,12 +125,11 @@ def _sums(count: int, dimensions: int):
 def _moved(shards: DataFrame, labels: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """The centroids after a round: each shard's slice from its own columns; empty clusters stay."""
     count, dimensions = centroids.shape
-    dealt = labels.select("block", "labels", F.explode(F.sequence(F.lit(0), F.lit((dimensions - 1) // SHARD_COLUMNS))).alias("shard"))
-    tasks = shards.join(dealt, ["block", "shard"]).mapInArrow(
+    parts = shards.join(labels, ["block", "shard"]).mapInArrow(
         _sums(count, dimensions), "shard int, cluster int, size bigint, sums array<bigint>")
     total = [F.sum(F.get("sums", F.lit(i))).alias(f"c{i}") for i in range(min(SHARD_COLUMNS, dimensions))]
     moved = centroids.copy()
-    for row in tasks.groupBy("shard", "cluster").agg(F.sum("size").alias("size"), *total).toLocalIterator():
+    for row in parts.groupBy("shard", "cluster").agg(F.sum("size").alias("size"), *total).collect():
         for i, value in enumerate(row[3:]):
             if value is not None:
                 moved[row.cluster, row.shard * SHARD_COLUMNS + i] = value // row.size
@@ -175,13 +178,17 @@ def cluster_vectors(vectors: DataFrame, clusters: int, rounds: int, order: Colum
         return spark.createDataFrame([], "id bigint, cluster int, distance bigint"), centroids
     rows.mapInArrow(_cut(dimensions, scale), SHARD + ", ids array<bigint>").write.parquet(f"{folder}/shards")
     stored = spark.read.parquet(f"{folder}/shards")
-    parts = max(spark.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
-    shards = stored.drop("ids").repartition(parts, "block", "shard").persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = max(spark.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
+    few = stored.agg(F.sum(F.size("ids"))).first()[0] <= BROADCAST_ROWS
+    shards = stored.drop("ids") if few else stored.drop("ids").repartition(tasks, "block", "shard")
+    shards = shards.persist(StorageLevel.MEMORY_AND_DISK)
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit((dimensions - 1) // SHARD_COLUMNS))).alias("shard")
     try:
         for _ in range(rounds):
-            centroids = _moved(shards, _labels(shards, centroids), centroids)
+            labels = _labels(shards, centroids, tasks).select("block", "labels", every_shard)
+            centroids = _moved(shards, F.broadcast(labels) if few else labels, centroids)
         ids = stored.where("shard = 0").select("block", "ids")
-        ids.join(_labels(shards, centroids), "block").mapInArrow(_results, "id bigint, cluster int, distance bigint").write.parquet(
+        ids.join(_labels(shards, centroids, tasks), "block").mapInArrow(_results, "id bigint, cluster int, distance bigint").write.parquet(
             f"{folder}/clusters")
     finally:
         shards.unpersist()

@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from docforge.llm import centroid_clusters as cc
@@ -36,7 +37,9 @@ def start():
     return F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")), 256)
 
 
-def test_equal_to_plain_lloyd_over_shards_and_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [1000, 100])
+def test_equal_to_plain_lloyd_over_shards_and_blocks(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(cc, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(cc, "BLOCK_ROWS", 37)
     monkeypatch.setattr(cc, "SHARD_COLUMNS", 4)
     vectors = np.random.default_rng(2).standard_normal((300, 10)).round(1).tolist()
