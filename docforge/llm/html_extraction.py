@@ -1,9 +1,11 @@
 """Main text of web pages by block rules in two passes.
 
-A page is cut into blocks at its block-level tags.  The first pass decides what it can: link
-density and boilerplate containers (menus, footers, adverts, comments and the like) mark a
-block as bad; an article container, or length with a high density of stop words, as good.
-Short or otherwise ambiguous blocks then inherit the label of the nearest decided block.
+A page is cut into blocks at its block-level tags.  The first pass decides what it can:
+boilerplate containers (menus, footers, adverts, comments and the like) and, outside an article,
+link density mark a block as bad; an article container, or length with a high density of stop
+words, as good.  Where a page has hardly any stop words, its language is none of those listed, and
+length decides alone.  Short or otherwise ambiguous blocks then inherit the label of the nearest
+decided block; on a page without any good block they are its text.
 
 Names of classes often say what a page has, not what a container is.  So a class must name
 boilerplate as a whole, and a container that holds most of the page's text is no boilerplate.
@@ -32,8 +34,17 @@ STOP_WORDS = frozenset("""
 #: Shortest text, in characters, that its stop words can decide; densities that decide.
 LEAST_LENGTH, STOP_DENSITY, LINK_DENSITY = 70, 0.25, 0.33
 
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template title textarea select button svg iframe object".split())
+#: Share of stop words below which a page is in another language.
+LISTED_DENSITY = 0.05
+
+#: A letter of scripts that write a word with one or two of them.
+DENSE_LETTER = re.compile("[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]")
+
+#: Elements whose content is never text of the page: to the end of the page if they are not closed,
+#: only if they are closed, or up to the next block at most.
+RAW = frozenset("script style title textarea iframe".split())
+CLOSED = frozenset("noscript template object".split())
+INLINE = frozenset("select button svg".split())
 #: Elements that hold something other than the article.
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
 CONTAINERS = frozenset("""
@@ -56,6 +67,10 @@ BESIDE = frozenset("""
     main may mobile more outer page pane panel policy popular post posts primary right row secondary section side site slot sticky
     stories story text thread title tools top unit upper widgets wrap wrapper you
 """.split())
+HIDDEN_ENDS = {
+    **{name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in RAW | CLOSED},
+    **{name: re.compile(rf"</{name}\b[^>]*>|(?=</?(?:{name}|{'|'.join(sorted(BREAKS))})\b)", re.I) for name in INLINE},
+}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
@@ -89,15 +104,24 @@ def _named(attributes: str) -> tuple[bool, bool]:
     return marked, trailing
 
 
-def _decide(text: str, linked: int, bad: bool, article: bool) -> bool | None:
-    if bad or linked > LINK_DENSITY * len(text):
+def _stop_words(text: str) -> tuple[int, int]:
+    """Stop words and all words of a text."""
+    words = re.findall(r"\w+", text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def _decide(text: str, linked: int, bad: bool, article: bool, listed: bool) -> bool | None:
+    if bad:
         return False
     if article:
         return True
-    if len(text) >= LEAST_LENGTH:
-        words = re.findall(r"\w+", text.lower())
-        if sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
-            return True
+    if linked > LINK_DENSITY * len(text):
+        return False
+    if listed and len(text) >= LEAST_LENGTH:
+        stops, words = _stop_words(text)
+        return True if stops >= STOP_DENSITY * words else None
+    if not listed and len(text) + 2 * len(DENSE_LETTER.findall(text)) >= LEAST_LENGTH:
+        return True
     return None
 
 
@@ -115,6 +139,8 @@ def _decided(found: list[tuple[str, int, int]], containers: list[_Container]) ->
     labels = [(False, False, False)]
     page: list[Block] = []
     good = False
+    counts = [_stop_words(text) for text, _, _ in found]
+    listed = sum(stops for stops, _ in counts) >= LISTED_DENSITY * sum(words for _, words in counts)
     for text, linked, container in found:
         while len(labels) <= container:
             c = containers[len(labels)]
@@ -125,7 +151,7 @@ def _decided(found: list[tuple[str, int, int]], containers: list[_Container]) ->
             # An article that begins inside an unclosed advert or a form around the page still counts.
             inherited = outer_bad and (follows or in_article or not main)
             labels.append((bad or inherited, main or in_article, after or follows))
-        page.append(Block(text, linked, _decide(text, linked, *labels[container][:2])))
+        page.append(Block(text, linked, _decide(text, linked, *labels[container][:2], listed)))
         good = good or page[-1].decided is True
     return page
 
@@ -135,6 +161,8 @@ def blocks(html: str) -> list[Block]:
     found: list[tuple[str, int, int]] = []
     containers = [_Container("", 0, False, False, False)]
     stack = [0]
+    opened: dict[str, list[int]] = {}
+    unclosed: set[str] = set()
     pieces: list[str] = []
     linked = at = 0
     link = False
@@ -161,10 +189,14 @@ def blocks(html: str) -> list[Block]:
         if not name:
             continue
         name = name.lower()
-        if name in HIDDEN:
-            if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{name}\b[^>]*>|\Z", re.I).search(html, at)
-                at = end.end()
+        if name in HIDDEN_ENDS:
+            if not closing and not attributes.endswith("/") and name not in unclosed:
+                if end := HIDDEN_ENDS[name].search(html, at):
+                    at = end.end()
+                elif name in CLOSED:
+                    unclosed.add(name)
+                else:
+                    at = len(html)
         elif name == "a":
             link = not closing
         elif name == "br":
@@ -175,13 +207,14 @@ def blocks(html: str) -> list[Block]:
             if name not in CONTAINERS:
                 continue
             if closing:
-                opened = next((i for i in range(len(stack) - 1, 0, -1) if containers[stack[i]].name == name), None)
-                if opened:
-                    del stack[opened:]
+                if places := opened.get(name):
+                    for _ in range(len(stack) - places[-1]):
+                        opened[containers[stack.pop()].name].pop()
                 continue
             marked, trailing = (False, False) if name in UNMARKED else _named(attributes)
             # A form may be put around the whole page.
             containers.append(_Container(name, stack[-1], name in BOILERPLATE and name != "form", marked or name == "form", trailing))
+            opened.setdefault(name, []).append(len(stack))
             stack.append(len(containers) - 1)
     if at < len(html):
         add(html[at:])
@@ -193,12 +226,15 @@ def main_text(html: str | None) -> str:
     """The text of the good blocks in page order, one a line; empty if there is none."""
     page = blocks(html or "")
     decided = [i for i, block in enumerate(page) if block.decided is not None]
+    some = any(block.decided for block in page)
     kept, after = [], 0
     for i, block in enumerate(page):
         while after < len(decided) and decided[after] < i:
             after += 1
         good = block.decided
-        if good is None:
+        if good is None and not some:
+            good = True
+        elif good is None:
             near = decided[max(0, after - 1) : after + 1]
             closest = min((abs(j - i) for j in near), default=0)
             good = any(page[j].decided for j in near if abs(j - i) == closest)
@@ -208,7 +244,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(html: Column) -> Column:
-    """Main text of each page; a null page has an empty one."""
+    """Main text of each page; a null page has an empty one.
+
+    Every row is judged by itself, so repeated rows get equal texts, and an empty table stays empty.
+    """
     @F.pandas_udf("string")
     def extracted(pages: pd.Series) -> pd.Series:
         return pd.Series([main_text(x) for x in pages], dtype="object")

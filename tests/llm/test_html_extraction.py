@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ def test_boilerplate_goes_and_the_article_stays():
       <article class="post"><h1>Head&shy;line &amp; more</h1><p>{GOOD}<script>var t="</p>";</script> A<b>B</b>&nbsp;C<br>D</p>
       <aside>See also</aside><p>Sh.</p><p><a href="#">only a link here</a></p><div id="comments"><p>{GOOD}</p></div></article>
       <form><input><p>Sign up</p></form><footer>&copy; me"""
-    assert main_text(page).split("\n") == ["Head\xadline & more", f"{GOOD} AB C D", "Sh."]
+    assert main_text(page).split("\n") == ["Head\xadline & more", f"{GOOD} AB C D", "Sh.", "only a link here"]
 
 
 def test_short_blocks_follow_their_nearest_decided_neighbour():
@@ -28,6 +29,29 @@ def test_unclosed_and_odd_markup():
     assert main_text("<p title='" + "<p>" * 20_000).strip() is not None
 
 
+def test_unclosed_controls_hide_only_themselves():
+    for tag in ("<button>Menu", "<svg><path d=M0>", "<select><option>One", "<noscript>", "<object data=x>", "<button>Menu<button>More</button>"):
+        assert main_text(f"<article>{tag}<p>{GOOD}</p><p>End.</p></article>") == f"{GOOD}\nEnd.", tag
+    assert main_text(f"<article><p>A <button>Menu</button>b <svg><text>c</text></svg>d</p><noscript><p>No</p></noscript></article>") == "A b d"
+
+
+def test_pages_without_an_article_in_any_language():
+    # Made up for the test.
+    stories = ["Вчера вечером в городе открылся новый музей, и сотни жителей пришли посмотреть на первую выставку картин.",
+               "Ontem à noite abriu um museu novo na cidade, e centenas de moradores vieram ver a primeira exposição de pinturas.",
+               "昨天晚上，城里新开了一座博物馆，几百名居民前来参观第一次画展，大家都很高兴。", "今日は新しい美術館が開きました。多くの人が最初の展覧会を見に来ました。"]
+    for story in stories:
+        page = f"<ul><li><a href=a>Меню</a></li><li><a href=b>更多</a></li></ul><h1>!</h1><div><p>{story}</p><p>{story}</p></div><footer>©</footer>"
+        assert main_text(page).split("\n")[-2:] == [story, story], story
+    assert main_text("<div><a href=a>one</a></div><p>Short.</p>") == "Short."
+
+
+def test_time_does_not_grow_with_the_square_of_open_elements():
+    started = time.process_time()
+    assert main_text("<div><i>" * 60_000 + "</section><p>x" * 60_000 + "<noscript><object>" * 60_000).startswith("x\nx")
+    assert time.process_time() - started < 20
+
+
 def test_names_of_what_a_page_has_do_not_hide_its_text():
     story = f"<div><p>{GOOD}</p><p>{GOOD}</p></div>"
     kept = f"{GOOD}\n{GOOD}"
