@@ -1,6 +1,7 @@
 """Benchmark decontamination by greedy string tiling.
 
-A document and a test item become a candidate pair when they share a seed of five words.
+A document and a test item become a candidate pair when they share a seed of five words, or the
+whole item if that is shorter.  In scripts that put no spaces between words, each letter is a word.
 The pair is then tiled: the longest matches that do not overlap are marked again and again,
 found by running Karp-Rabin hashes over the words not marked yet (Wise, "Neweyes", SIGCSE
 1996).  A document leaks an item when the tiles cover enough of the item's words, in
@@ -13,6 +14,7 @@ against all documents; the documents themselves are never shuffled.
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -32,6 +34,8 @@ SEED_WORDS, TILE_WORDS, COVERAGE = 5, 3, 0.8
 BLOCK_CHARS = 16_000_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Letters of scripts written without spaces: Thai to Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 SPACED = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 LEAKS = "array<struct<item_id: bigint, coverage: double, tiles: array<struct<item_word: int, text_word: int, words: int>>>>"
@@ -44,8 +48,11 @@ class Tile(NamedTuple):
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words; ASCII punctuation and white space separate them."""
-    return (text or "").lower().encode("utf-8", "replace").translate(SPACED).split()
+    """Lower-case words; ASCII punctuation and white space separate them, and unspaced letters stand alone."""
+    text = text or ""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
+    return text.lower().encode("utf-8", "replace").translate(SPACED).split()
 
 
 def _scan(item: list[int], text: list[int], free_item: list[bool], free_text: list[bool], size: int) -> list[Tile]:
@@ -115,24 +122,27 @@ def _rolled(ids: np.ndarray, size: int) -> np.ndarray:
 class ItemBlock:
     """Test items, indexed by the hashes of their seeds.
 
-    Items of fewer words than a seed are left out: they would match by chance.
+    An item of fewer words than a seed is a seed by itself.  Items of fewer than ``TILE_WORDS``
+    words are left out: no tile is that short, as such words stand in many texts by chance.
     """
 
     FILTER_BITS = 22
 
     def __init__(self, rows: list[tuple[int, str]], seed_words: int = SEED_WORDS):
-        self.seed_words = seed_words
         self.numbers: dict[bytes, int] = {}
         self.items: list[tuple[int, list[int]]] = []
-        self.seeds: dict[int, list[int]] = {}
+        #: Items by seed, for each length of seeds.
+        self.seeds: dict[int, dict[int, list[int]]] = {}
         for item_id, text in rows:
             ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
-            if len(ids) >= seed_words:
-                for seed in set(_rolled(np.array(ids, np.uint64), seed_words).tolist()):
-                    self.seeds.setdefault(seed, []).append(len(self.items))
+            if len(ids) >= TILE_WORDS:
+                size = min(seed_words, len(ids))
+                for seed in set(_rolled(np.array(ids, np.uint64), size).tolist()):
+                    self.seeds.setdefault(size, {}).setdefault(seed, []).append(len(self.items))
                 self.items.append((item_id, ids))
-        self.known = np.zeros(1 << self.FILTER_BITS, bool)
-        self.known[self._slot(np.array(list(self.seeds), np.uint64))] = True
+        self.known = {size: np.zeros(1 << self.FILTER_BITS, bool) for size in self.seeds}
+        for size, seeds in self.seeds.items():
+            self.known[size][self._slot(np.array(list(seeds), np.uint64))] = True
 
     def _slot(self, seeds: np.ndarray) -> np.ndarray:
         return (seeds * BASE) >> np.uint64(64 - self.FILTER_BITS)
@@ -141,18 +151,19 @@ class ItemBlock:
         """Items of which the text covers at least ``coverage``."""
         number = self.numbers.get
         ids = np.array([number(w, 0) for w in words_of(text)], np.uint64)
-        seeds = _rolled(ids, self.seed_words)
         places: dict[int, list[int]] = {}
-        for at in np.flatnonzero(self.known[self._slot(seeds)]).tolist():
-            for item in self.seeds.get(int(seeds[at]), ()):
-                places.setdefault(item, []).append(at)
+        for size, items in self.seeds.items():
+            seeds = _rolled(ids, size)
+            for at in np.flatnonzero(self.known[size][self._slot(seeds)]).tolist():
+                for item in items.get(int(seeds[at]), ()):
+                    places.setdefault(item, []).append(at)
         found = []
         for item, starts in places.items():
             item_id, words = self.items[item]
             # Only words within an item's length of a seed can belong to the same passage.
             near = np.zeros(len(ids) + 1, np.int64)
             np.add.at(near, np.maximum(np.array(starts) - len(words), 0), 1)
-            np.add.at(near, np.minimum(np.array(starts) + self.seed_words + len(words), len(ids)), -1)
+            np.add.at(near, np.minimum(np.array(starts) + 2 * len(words), len(ids)), -1)
             kept = np.flatnonzero(np.cumsum(near[:-1]) > 0)
             gaps = np.flatnonzero(np.diff(kept) > 1) + 1
             region = np.insert(ids[kept].astype(np.int64), gaps, 0).tolist()
