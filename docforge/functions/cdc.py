@@ -41,7 +41,11 @@ def decode_value(value: str | Column = "value") -> Column:
 def payload_extract(text: str | Column) -> Column:
     """JSON text of the top-level ``payload`` member; null when absent or not JSON."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.get_json_object(c, "$.payload")
+    payload = F.get_json_object(c, "$.payload")
+    # A string loses its quotes there; the costlier parse runs only where one may be.
+    member = F.try_variant_get(F.try_parse_json(c), "$.payload", "variant")
+    text = F.when(F.schema_of_variant(member) == "STRING", F.to_json(member)).otherwise(payload)
+    return F.when(c.rlike(r'"payload"\s*:\s*"'), text).otherwise(payload)
 
 
 def topic_table_name(topic: str | Column = "topic") -> Column:
@@ -120,6 +124,7 @@ def narrow_int(c: Column) -> Column:
     return F.when(in_int32(c), c.cast("int"))
 
 
+BARE_DATE = r"^\d{4}(-\d{1,2}){0,2}$"
 ISO_ZONE = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 MIN_EPOCH_S = -62135596800  # 0001-01-01T00:00:00Z
 MAX_EPOCH_S = 253402300799  # 9999-12-31T23:59:59Z
@@ -136,9 +141,16 @@ def epoch_seconds(raw: str | Column, unit: str = "iso") -> Column:
     if unit == "iso":
         text = F.trim(c)
         zoned = F.when(text.rlike(ISO_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-        secs = F.unix_seconds(F.try_to_timestamp(zoned))
+        day = F.unix_date(text.try_cast("date")).cast("bigint") * 86_400
+        secs = F.when(text.rlike(BARE_DATE), day).otherwise(F.unix_seconds(F.try_to_timestamp(zoned)))
     else:
         scale = {"s": 1, "ms": 1_000, "us": 1_000_000}[unit]
         number = c.cast("string").try_cast(T.DecimalType(38, 6))
         secs = F.floor(number / F.lit(scale)).cast("bigint")
     return F.when(secs.between(MIN_EPOCH_S, MAX_EPOCH_S), secs)
+
+
+def utc_day(ms: str | Column) -> Column:
+    """The UTC date of epoch milliseconds, whatever the session time zone."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    return F.date_from_unix_date(F.floor(c / 86_400_000).cast("int"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docforge.functions import text as tx
+from docforge.runtime import persist_cut
 
 MAX_INLINE_PHRASES = 200_000
 
@@ -41,8 +42,13 @@ def save_phrase_dictionary(phrases: DataFrame, path: str) -> None:
     phrase_dictionary(phrases).write.mode("overwrite").parquet(path)
 
 
-def load_phrase_dictionary(spark: SparkSession, path: str) -> dict[str, int]:
-    return inline_dictionary(spark.read.parquet(path))
+def tag_saved_phrases(docs: DataFrame, path: str, tokens_col: str, out_col: str) -> DataFrame:
+    """Add entity strings from a saved phrase dictionary of any size."""
+    dictionary = docs.sparkSession.read.parquet(path)
+    if dictionary.count() <= MAX_INLINE_PHRASES:
+        return docs.withColumn(out_col, tag_phrases_column(tokens_col, inline_dictionary(dictionary)))
+    numbered = persist_cut(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return tag_phrases_join(numbered, dictionary, tokens_col, out_col, "_row").drop("_row")
 
 
 def inline_dictionary(dictionary: DataFrame, limit: int = MAX_INLINE_PHRASES) -> dict[str, int]:
@@ -122,22 +128,13 @@ def tag_phrases_join(docs: DataFrame, dictionary: DataFrame, tokens_col: str, ou
     phrase table, the longest match per start is regrouped per row (only matches are
     shuffled) and overlaps are resolved in Arrow batches."""
     longest = dictionary.agg(F.max("n")).first()[0] or 0
-    positions = docs.select(key, tokens_col, F.posexplode(tokens_col).alias("s", "_t")).select(
-        key, tokens_col, F.col("s").cast("int").alias("s")
-    )
-    grams = positions.select(
-        key,
-        "s",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.lit(max(longest, 1))),
-                lambda n: F.struct(n.alias("n"), F.array_join(F.slice(tokens_col, F.col("s") + 1, n), " ").alias("key"),
-                                   (F.col("s") + n <= F.size(tokens_col)).alias("fits")),
-            )
-        ).alias("g"),
-    ).where(F.col("g.fits"))
+    def runs(n):
+        starts = F.when(F.size(tokens_col) >= n, F.sequence(F.lit(0), F.size(tokens_col) - n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda s: F.struct(s.alias("s"), n.alias("n"), F.array_join(F.slice(tokens_col, s + 1, n), " ").alias("key")))
+
+    grams = docs.select(key, F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(max(longest, 1))), runs))).alias("g"))
     hits = grams.join(dictionary.select("key"), F.col("g.key") == F.col("key"), "left_semi")
-    best = hits.groupBy(key, "s").agg(F.max("g.n").cast("int").alias("n"))
+    best = hits.groupBy(key, F.col("g.s").alias("s")).agg(F.max("g.n").cast("int").alias("n"))
     starts = best.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("s", "n"))).alias("_starts"))
     joined = docs.join(starts, key, "left")
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.functions import text as tx
+from docforge.runtime import path_names
 
 
 class _ColumnStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -86,29 +87,34 @@ class EntityTagger(_ColumnStage):
     """Entity strings of a token list.
 
     ``phrasesPath`` names a saved phrase dictionary (see ``docforge.operators.entities``);
-    without one the stage yields ``[]``.  A model tagger is configured by its import
+    without one the stage yields ``[]``.  ``modelPath`` names a saved entity model instead
+    (see ``docforge.operators.entity_model``), which reads a text column.  Another tagger is configured by its import
     name in ``taggerName`` (``module:function``), never by a pickled callable.
     """
 
     phrasesPath = Param(Params._dummy(), "phrasesPath", "saved phrase dictionary", typeConverter=TypeConverters.toString)
     taggerName = Param(Params._dummy(), "taggerName", "module:function of a tagger", typeConverter=TypeConverters.toString)
 
+    modelPath = Param(Params._dummy(), "modelPath", "saved entity model", typeConverter=TypeConverters.toString)
+
     @keyword_only
-    def __init__(self, inputCol=None, outputCol=None, phrasesPath="", taggerName=""):
+    def __init__(self, inputCol=None, outputCol=None, phrasesPath="", taggerName="", modelPath=""):
         super().__init__()
-        self._setDefault(phrasesPath="", taggerName="")
+        self._setDefault(phrasesPath="", taggerName="", modelPath="")
         self._set_io(inputCol, outputCol)
-        self._set(phrasesPath=phrasesPath, taggerName=taggerName)
+        self._set(phrasesPath=phrasesPath, taggerName=taggerName, modelPath=modelPath)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        from docforge.operators import entities
+        from docforge.operators import entities, entity_model
 
         src, dst = self.getInputCol(), self.getOutputCol()
         path = self.getOrDefault(self.phrasesPath)
         name = self.getOrDefault(self.taggerName)
         if path:
-            phrases = entities.load_phrase_dictionary(df.sparkSession, path)
-            return df.withColumn(dst, entities.tag_phrases_column(src, phrases))
+            return entities.tag_saved_phrases(df, path, src, dst)
+        if model := self.getOrDefault(self.modelPath):
+            tag = entity_model.entity_tagger(entity_model.load_entity_model(df.sparkSession, model))
+            return df.withColumn(dst, tag(F.col(src)))
         if name:
             return df.withColumn(dst, entities.model_tagger_column(src, name))
         return df.withColumn(dst, tx.empty_tokens())
@@ -121,7 +127,7 @@ def build_cleaner(text_col: str, *, pattern: str = tx.ASCII_WORD, min_len: int =
         StopWordFilter(inputCol="_words", outputCol="tokens_clean"),
         ShortTokenFilter(inputCol="tokens_clean", outputCol="tokens", minLength=min_len),
         *extra_stages,
-        EntityTagger(inputCol="tokens", outputCol="tokens_ner", **tagger),
+        EntityTagger(inputCol=text_col if tagger.get("modelPath") else "tokens", outputCol="tokens_ner", **tagger),
     ]
     return Pipeline(stages=stages)
 
@@ -141,10 +147,6 @@ def fit_and_save(df: DataFrame, path: str, text_col: str, **options) -> Pipeline
 
 def load_cleaner(spark: SparkSession, path: str, fit_on: DataFrame | None = None, text_col: str = "document") -> PipelineModel:
     """Load a saved cleaner; when none is saved and ``fit_on`` is given, fit and save first."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        if fit_on is None:
-            raise
+    if fit_on is not None and path_names(spark, path) is None:
         fit_and_save(fit_on, path, text_col)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from docforge.functions.text import empty_tokens, clean_text
 from docforge.operators.components import component_table, star_edges
 from docforge.operators.records import latest_per_key, table_changes
-from docforge.runtime import persist_cut, widen
+from docforge.plans.entity_tags import learned_tagger
+from docforge.runtime import persist_cut, widen, work_dir
 from docforge.schemas import RECORD_KEY, USER_APP, document_columns
+from docforge.sinks.documents import append_batch, read_appended, read_live, read_state, replace_index
 from docforge.sources.object_store import extract_page_text, fetch_from_table
 from docforge.sources.tables import change_log, table
 
@@ -53,10 +55,8 @@ def fetch_texts(paths: DataFrame, store: DataFrame, path_col: str = "resume_path
 def clean_documents(texts: DataFrame, tagger=None) -> DataFrame:
     """Cleaned document and token lists per path that yields text."""
     good = texts.where(F.col("reason").isNull()).select("resume_path", F.col("text").alias("document"))
-    out = clean_text(good, "document")
-    if tagger is None:
-        return out.withColumn("tokens_ner", empty_tokens())
-    return tagger(out, "tokens", "tokens_ner")
+    names = tagger(F.col("document")) if tagger else empty_tokens()
+    return clean_text(good.withColumn("tokens_ner", names), "document")
 
 
 def split_by_attachment(requests: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -185,10 +185,16 @@ def nonempty_text_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return texts.where(F.col("text").isNotNull() & (F.length("text") > 0)).select("path", "text")
 
 
+def isolate_errors(requests: DataFrame, store: DataFrame, rejects: str, batch_id: int = 0) -> DataFrame:
+    """Every request with its ``reason`` (null when its résumé yields text); the others are appended to ``rejects``."""
+    statuses = persist_cut(split_by_attachment(requests, store)[0].select("partition", "offset", "user_id", "resume_path", "reason"))
+    append_batch(statuses.where("reason IS NOT NULL"), rejects, batch_id)
+    return statuses
+
+
 def attachment_error_isolation(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = attachment_requests(change_log(spark, base_dir))
-    statuses, _ = split_by_attachment(requests, _store(spark, base_dir))
-    return statuses.select("partition", "offset", "user_id", "resume_path", "reason")
+    return isolate_errors(requests, _store(spark, base_dir), work_dir(spark, "resume_rejects"))
 
 
 def attachment_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,20 +205,48 @@ def attachment_join(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def append_candidate_documents(records: DataFrame, store: DataFrame, target: str, rejects: str, *, tagger=None,
+                               batch_id: int = 0) -> DataFrame:
+    """Append the records' résumé documents to ``target`` and return the whole collection.
+
+    ``rejects`` gets the changes whose résumé gives no text, with the reason.  The same batch may
+    run again.
+    """
+    docs, bad = candidate_documents(records, store, tagger)
+    append_batch(docs, target, batch_id)
+    append_batch(bad, rejects, batch_id)
+    return read_appended(records.sparkSession, target, schema=docs.schema)
+
+
 def candidate_documents_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    docs, _ = candidate_documents(change_log(spark, base_dir), _store(spark, base_dir))
-    return docs
+    """Fill the candidate collection from the whole log and read it back."""
+    root = work_dir(spark, "candidate_backfill")
+    return append_candidate_documents(change_log(spark, base_dir), _store(spark, base_dir), f"{root}/documents", f"{root}/rejects",
+                                      tagger=learned_tagger(spark, base_dir))
 
 
 def candidate_index_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return candidate_index(change_log(spark, base_dir), _store(spark, base_dir))
+    """Bring the keyed candidate collection up to date with the whole log and read it back.
+
+    Candidates who were deleted or took their résumé back are no longer in it.
+    """
+    target = work_dir(spark, "candidate_index")
+    current = candidate_index(change_log(spark, base_dir), _store(spark, base_dir), learned_tagger(spark, base_dir))
+    replace_index(spark, current, target, USER_APP.key)
+    return read_live(spark, target)
+
+
+def write_cleaned_store(store: DataFrame, target: str) -> None:
+    """Write the cleaned text of every object that has any, one row per path, as the content of ``target``."""
+    texts = extract_page_text(store.select("path", "content")).where(F.length("text") > 0)
+    cleaned = clean_text(texts.select("path", F.col("text").alias("document")), "document")
+    replace_index(store.sparkSession, cleaned.select("path", "document", "tokens", "tokens_clean"), target, "path")
 
 
 def resume_store_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    texts = attachment_text_extract(spark, base_dir).where(F.length("text") > 0)
-    return clean_text(texts.select("path", F.col("text").alias("document")), "document").select(
-        "path", "document", "tokens", "tokens_clean"
-    )
+    target = work_dir(spark, "resume_texts")
+    write_cleaned_store(_store(spark, base_dir), target)
+    return read_state(spark, target)
 
 
 def orphan_resume_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ change per key is chosen, so superseded versions are never cleaned.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ def job_changes(records: DataFrame, ops: tuple[str, ...] = WRITE_OPS, **kwargs)
 
 
 def enrich_jobs(rows: DataFrame, *, unit: str = "iso", tagger=None, text_col: str = JOB.text_col) -> DataFrame:
-    """Add epoch-second ``update_date``, the cleaned document and its token lists."""
+    """Add epoch-second ``update_date``, the cleaned document and its token lists.
+
+    ``tagger`` turns the text, as it was before cleaning, into the names in it.
+    """
     out = rows.withColumn("update_date", epoch_seconds("update_date", unit))
     out = out.withColumn(text_col, compose(*JOB.text_fields))
+    out = out.withColumn("tokens_ner", tagger(F.col(text_col)) if tagger else empty_tokens())
     out = clean_text(out, text_col)
-    if tagger is None:
-        out = out.withColumn("tokens_ner", empty_tokens())
-    else:
-        out = tagger(out, "tokens", "tokens_ner")
     return out.select(*[c if c != JOB.text_col else text_col for c in JOB_DOCUMENT_COLUMNS])
 
 
@@ -211,8 +213,33 @@ def _log(spark, base_dir):
     return change_log(spark, base_dir)
 
 
+def _tagger(spark, base_dir):
+    from docforge.plans.entity_tags import learned_tagger
+
+    return learned_tagger(spark, base_dir)
+
+
+def append_job_documents(records: DataFrame, target: str, rejects: str, *, tagger=None, batch_id: int = 0) -> DataFrame:
+    """Append the records' documents to ``target`` and return the whole collection.
+
+    ``rejects`` gets the records that do not decode, are of unknown tables or have no valid id, with
+    the reason.  The same batch may run again.
+    """
+    from docforge.plans.log_reports import quarantine, route_records
+    from docforge.sinks.documents import append_batch, read_appended
+
+    docs = job_documents(records, tagger=tagger)
+    append_batch(docs, target, batch_id)
+    append_batch(quarantine(route_records(records, keep_value=True)), rejects, batch_id)
+    return read_appended(records.sparkSession, target, schema=docs.schema)
+
+
 def job_documents_backfill(spark, base_dir: str) -> DataFrame:
-    return job_documents(_log(spark, base_dir))
+    """Fill the job collection from the whole log and read it back."""
+    from docforge.runtime import work_dir
+
+    root = work_dir(spark, "job_backfill")
+    return append_job_documents(_log(spark, base_dir), f"{root}/documents", f"{root}/rejects", tagger=_tagger(spark, base_dir))
 
 
 def job_index_upsert(spark, base_dir: str) -> DataFrame:
@@ -222,7 +249,7 @@ def job_index_upsert(spark, base_dir: str) -> DataFrame:
 
     target = work_dir(spark, "job_index")
     changes = job_changes(widen(_log(spark, base_dir)), INDEX_OPS, distinct=False)
-    upsert(spark, changes, target, JOB.key, enrich_jobs)
+    upsert(spark, changes, target, JOB.key, partial(enrich_jobs, tagger=_tagger(spark, base_dir)))
     return read_live(spark, target).select(*JOB_DOCUMENT_COLUMNS)
 
 
@@ -232,8 +259,9 @@ def document_append_sink(spark, base_dir: str) -> DataFrame:
     from docforge.sinks.documents import append_batch, read_appended
 
     target = work_dir(spark, "job_documents")
-    append_batch(job_documents(_log(spark, base_dir)), target, batch_id=0)
-    return read_appended(spark, target).select(*JOB_DOCUMENT_COLUMNS)
+    docs = job_documents(_log(spark, base_dir), tagger=_tagger(spark, base_dir))
+    append_batch(docs, target, batch_id=0)
+    return read_appended(spark, target, schema=docs.schema)
 
 
 def cdc_after_image(spark, base_dir: str) -> DataFrame:

@@ -17,11 +17,13 @@ from docforge.functions.cdc import (
     payload_extract,
     topic_db_table,
     topic_table_name,
+    utc_day,
 )
 from docforge.operators.ordered import running_max_before
 from docforge.operators.records import decode, is_envelope, is_row_change, row_key
-from docforge.runtime import widen
+from docforge.runtime import persist_cut, widen, work_dir
 from docforge.schemas import JOB, RECORD_KEY, USER_APP, SPECS, row_wire_schema
+from docforge.sinks.documents import append_batch
 from docforge.sources.change_log import distinct_records
 from docforge.sources.tables import change_log
 
@@ -242,7 +244,7 @@ def capture_lag(records: DataFrame) -> DataFrame:
     )
     rows = distinct_records(rows)
     lag = F.col("_broker_ms") - F.col("source_ts_ms")
-    day = F.to_date(F.timestamp_millis("source_ts_ms"))
+    day = utc_day("source_ts_ms")
     return rows.groupBy("topic", "partition", day.alias("day")).agg(
         F.count(F.lit(1)).alias("records"), F.avg(lag).alias("avg_lag_ms"), F.max(lag).alias("max_lag_ms")
     )
@@ -253,7 +255,7 @@ def distinct_jobs_daily(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     d = decode(widen(records), row_wire_schema(JOB, only=[JOB.key]), source_fields=("db", "table", "ts_ms"))
     rid = F.coalesce(F.col("after.job_id"), F.col("before.job_id"))
     rows = d.where(is_row_change() & (F.col("table") == JOB.name) & rid.isNotNull() & F.col("source_ts_ms").isNotNull())
-    day = F.to_date(F.timestamp_millis("source_ts_ms"))
+    day = utc_day("source_ts_ms")
     return rows.groupBy(day.alias("day")).agg(F.approx_count_distinct(rid, rsd).cast("bigint").alias("jobs"))
 
 
@@ -288,8 +290,16 @@ def cdc_record_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
     return record_kinds(change_log(spark, base_dir))
 
 
+def route_and_quarantine(records: DataFrame, rejects: str, batch_id: int = 0) -> DataFrame:
+    """The route of every record; rejected ones are appended to ``rejects`` with their bytes and reason."""
+    routed = persist_cut(route_records(records, keep_value=True).withColumn(
+        "value", F.when(F.col("route") == "rejected", F.col("value"))))
+    append_batch(quarantine(routed), rejects, batch_id)
+    return routed.drop("value")
+
+
 def change_log_routing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return route_records(change_log(spark, base_dir))
+    return route_and_quarantine(change_log(spark, base_dir), work_dir(spark, "quarantine"))
 
 
 def cdc_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

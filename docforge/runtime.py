@@ -37,6 +37,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/docforge/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_names(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of what lies in a folder that any of Spark's file systems reaches; none if it is missing."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in system.listStatus(place)] if system.exists(place) else None
+
+
 def widen(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a narrow batch input over the cluster before CPU-heavy per-row work.
 

@@ -3,23 +3,26 @@
 * ``append_batch`` writes a batch under ``batch_id=<n>`` with dynamic partition
   overwrite, so writing the same batch again replaces its earlier output instead of
   duplicating it (``foreachBatch`` is at-least-once).
-* ``merge_index`` keeps one row per key: the change with the greatest log position
-  wins, and deletes stay in the state as markers with their offset, so an old replay
-  can never revive a deleted key.  Each merge writes a new version folder; readers take
-  the newest.  Tables that support ``MERGE`` can use ``merge_into_table`` instead.
+* ``upsert`` keeps one row per key: the change with the greatest log position wins, and
+  deletes stay in the state as markers with their offset, so an old replay can never revive
+  a deleted key.  A merge writes only the rows that it brings; readers take the latest of
+  each key, and after a number of merges they are put together into a new base.  Tables
+  that support ``MERGE`` can use ``merge_into_table`` instead.
 * ``write_to_store`` hands documents to any DataFrame writer (``mongodb`` where its
   connector is installed), keyed by an id field when the store supports replacement.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from docforge.operators.records import latest_per_key
-from docforge.runtime import persist_cut
+from docforge.runtime import path_names, persist_cut
 
 ORDER = ("offset", "partition")
 
@@ -36,8 +39,12 @@ def append_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet"
     )
 
 
-def read_appended(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(target).drop("batch_id")
+def read_appended(spark: SparkSession, target: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """The rows of all batches; a target that may hold none needs the ``schema`` of its rows."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField("batch_id", IntegerType())]))
+    return reader.load(target).drop("batch_id")
 
 
 def write_to_store(df: DataFrame, fmt: str, options: dict, id_fields: list[str] | None = None) -> None:
@@ -52,30 +59,26 @@ def write_to_store(df: DataFrame, fmt: str, options: dict, id_fields: list[str]
 # ---------------------------------------------------------------- keyed upsert
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+#: Merges after which a keyed target is written anew as a whole.
+MOST_MERGES = 16
 
 
-def versions(spark: SparkSession, target: str) -> list[int]:
-    fs, root = _hadoop_fs(spark, target)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+def _parts(spark: SparkSession, target: str) -> tuple[str | None, list[tuple[int, str]]]:
+    """The key of a keyed target, and its newest base and the merges after it as ``(number, folder)``."""
+    found = [(int(m[3]), m[1], m[2], m[0]) for name in path_names(spark, target) or ()
+             if (m := re.fullmatch(r"(base|merge)-(.+)-(\d+)", name)) and "_SUCCESS" in (path_names(spark, f"{target}/{name}") or ())]
+    first = max((number for number, kind, _, _ in found if kind == "base"), default=-1)
+    used = sorted((number, name) for number, kind, _, name in found if (kind == "base" and number == first) or number > first)
+    return (found[0][2] if found else None), used
 
 
 def read_state(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed version of a keyed target, delete markers included."""
-    got = versions(spark, target)
-    if not got:
+    """The latest row of every key of a keyed target, delete markers included; none before the first merge."""
+    key, parts = _parts(spark, target)
+    if not parts:
         return None
-    return spark.read.parquet(f"{target}/version={got[-1]}")
+    state = spark.read.parquet(*(f"{target}/{name}" for _, name in parts))
+    return state if len(parts) == 1 else latest_per_key(state, key)
 
 
 def read_live(spark: SparkSession, target: str) -> DataFrame | None:
@@ -83,30 +86,15 @@ def read_live(spark: SparkSession, target: str) -> DataFrame | None:
     return None if state is None else state.where(F.col("op") != "d")
 
 
-def merge_index(
-    state: DataFrame | None,
-    changes: DataFrame,
-    key: str,
-    enrich: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """New keyed state from the old state and a slice of changes.
+def changed_rows(changes: DataFrame, key: str, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The state rows that a slice of changes brings: one per key, enriched, or a delete marker.
 
-    ``changes`` are raw row changes (any order, repeats allowed); only the winners are
-    enriched.  On a tie the stored row wins, so a replayed batch changes nothing.
+    ``changes`` are raw row changes (any order, repeats allowed); only the latest of each key
+    are enriched.
     """
     latest = persist_cut(latest_per_key(changes, key))
-    fresh = _as_state(latest.where(F.col("op") != "d"), enrich)
-    gone = _delete_markers(latest, fresh, key)
-    incoming = fresh.unionByName(gone).withColumn("_stored", F.lit(0))
-    if state is None:
-        return incoming.drop("_stored")
-    stored = state.select(*fresh.columns).withColumn("_stored", F.lit(1))
-    both = stored.unionByName(incoming)
-    return latest_per_key(both, key, order=(*ORDER, "_stored")).drop("_stored")
-
-
-def _as_state(rows: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return enrich(rows)
+    fresh = enrich(latest.where(F.col("op") != "d"))
+    return fresh.unionByName(_delete_markers(latest, fresh, key))
 
 
 def _delete_markers(latest: DataFrame, like: DataFrame, key: str) -> DataFrame:
@@ -119,12 +107,10 @@ def _delete_markers(latest: DataFrame, like: DataFrame, key: str) -> DataFrame:
     return deletes.select(*cols)
 
 
-def commit_state(spark: SparkSession, state: DataFrame, target: str) -> int:
-    """Write ``state`` as the next version of ``target``; returns the version number."""
-    got = versions(spark, target)
-    nxt = (got[-1] + 1) if got else 0
-    state.write.mode("overwrite").parquet(f"{target}/version={nxt}")
-    return nxt
+def replace_index(spark: SparkSession, rows: DataFrame, target: str, key: str) -> None:
+    """Make ``rows``, one per key, the whole content of a keyed target."""
+    _, parts = _parts(spark, target)
+    rows.write.mode("overwrite").parquet(f"{target}/base-{key}-{parts[-1][0] + 1 if parts else 0}")
 
 
 def upsert(
@@ -133,10 +119,19 @@ def upsert(
     target: str,
     key: str,
     enrich: Callable[[DataFrame], DataFrame],
-) -> int:
-    """Merge ``changes`` into the keyed target and commit a new version."""
-    state = merge_index(read_state(spark, target), changes, key, enrich)
-    return commit_state(spark, state, target)
+    number: int | None = None,
+) -> None:
+    """Merge ``changes`` into the keyed target.
+
+    ``number`` names the merge, such as a micro-batch's id.  The same merge may run again and
+    changes nothing then.
+    """
+    _, parts = _parts(spark, target)
+    if number is None:
+        number = parts[-1][0] + 1 if parts else 0
+    changed_rows(changes, key, enrich).write.mode("overwrite").parquet(f"{target}/merge-{key}-{number}")
+    if len(parts) >= MOST_MERGES:
+        read_state(spark, target).write.mode("overwrite").parquet(f"{target}/base-{key}-{number}")
 
 
 def merge_into_table(changes_latest: DataFrame, table: str, key: str) -> None:

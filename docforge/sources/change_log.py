@@ -7,9 +7,12 @@ either.  Archives can repeat whole rows; ``distinct_records`` keeps one row per
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docforge.functions.cdc import topic_db_table
 from docforge.schemas import RECORD_COLUMNS, RECORD_KEY, RECORD_SCHEMA
 
 
@@ -31,13 +34,14 @@ def read_change_stream(
     *,
     fmt: str = "kafka",
     topics: list[str] | None = None,
+    tables: list[str] | None = None,
     path: str | None = None,
     options: dict | None = None,
 ) -> DataFrame:
     """A change stream starting at the earliest offset.
 
-    ``fmt="kafka"`` subscribes to ``topics`` (``kafka.bootstrap.servers`` goes in
-    ``options``).  Any file format reads an archive folder as a stream, file by file,
+    ``fmt="kafka"`` subscribes to ``topics``, or to the topics of ``tables`` such as
+    ``portal.job`` (``kafka.bootstrap.servers`` goes in ``options``).  Any file format reads an archive folder as a stream, file by file,
     with ``maxFilesPerTrigger`` bounding the batch size.
     """
     opts = dict(options or {})
@@ -45,6 +49,8 @@ def read_change_stream(
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
+        elif tables:
+            reader = reader.option("subscribePattern", "|".join(rf".*\.{re.escape(name)}" for name in tables))
         for k, v in opts.items():
             reader = reader.option(k, v)
         return reader.load().select(*RECORD_COLUMNS)
@@ -54,6 +60,8 @@ def read_change_stream(
     df = reader.load(path).select(*RECORD_COLUMNS)
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
+    if tables:
+        df = df.where(topic_db_table("topic").isin(list(tables)))
     return df
 
 

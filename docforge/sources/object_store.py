@@ -69,12 +69,12 @@ def fetch_from_filesystem(
     paths: DataFrame,
     base_uri: str,
     path_col: str = "resume_path",
-    max_bytes: int = 64 << 20,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Bytes of each distinct requested path read from ``base_uri`` on the executors.
 
-    One filesystem client per task; objects larger than ``max_bytes`` are refused with
-    error ``too_large``, unreadable ones get ``missing``.
+    One filesystem client per task; unreadable objects get the error ``missing``.  With
+    ``max_bytes``, larger objects are refused with the error ``too_large``.
     """
     wanted = paths.select(F.col(path_col).alias("resume_path")).where(F.col("resume_path").isNotNull()).distinct()
     wanted = wanted.withColumn("_unsafe", is_unsafe_path("resume_path"))
@@ -98,7 +98,7 @@ def fetch_from_filesystem(
                     info = filesystem.get_file_info(f"{root}/{name}")
                     if info.type != pafs.FileType.File:
                         raise FileNotFoundError(name)
-                    if info.size is not None and info.size > max_bytes:
+                    if max_bytes is not None and (info.size or 0) > max_bytes:
                         contents.append(None)
                         errors.append("too_large")
                         continue

@@ -1,6 +1,8 @@
+import json
+
 from pyspark.sql import functions as F
 
-from docforge.functions.cdc import epoch_seconds
+from docforge.functions.cdc import epoch_seconds, payload_extract
 from docforge.operators.records import decode
 from docforge.plans import jobs, log_reports
 from tests.records import envelope, frame, job_row, record, user_row
@@ -143,3 +145,25 @@ def test_refresh_only_updates(spark):
     ]
     got = jobs.refresh_only_updates(frame(spark, rows)).collect()
     assert [(r["job_id"], r["updates"], r["refresh_only"], r["refresh_share"]) for r in got] == [(1, 2, 1, 0.5)]
+
+
+def test_times_are_utc_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    rows = [("2024-01-01", 1704067200), ("2024-01-01T00:00:07", 1704067207), ("2024-01-01 01:00:00+01:00", 1704067200), ("2024-13-01", None), (" ", None)]
+    log = frame(spark, [record(0, envelope("job", "c", job_row(1), ts_ms=1709251199999)), record(1, envelope("job", "c", job_row(2), ts_ms=1709251200000))])
+    try:
+        for zone in ("America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame(rows, "raw string, seconds long")
+            assert df.where(~epoch_seconds("raw").eqNullSafe(F.col("seconds"))).collect() == []
+            assert sorted(str(r.day) for r in log_reports.capture_lag(log).collect()) == ["2024-02-29", "2024-03-01"]
+            assert sorted(str(r.day) for r in log_reports.distinct_jobs_daily(log).collect()) == ["2024-02-29", "2024-03-01"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_payload_of_any_json_type(spark):
+    texts = ['{"payload": "a \\"b\\""}', '{"payload":{"payload":"x"}}', '{"payload": "{}"}', '{"payload": 1.50}', '{"payload": [1, "payload"]}', '{"payload": null}', "{", '{"other": "payload"}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r.p and json.loads(r.p) for r in df.select("i", payload_extract("t").alias("p")).orderBy("i").collect()]
+    assert found == ['a "b"', {"payload": "x"}, "{}", 1.5, [1, "payload"], None, None, None]

@@ -5,13 +5,32 @@ import re
 import pytest
 
 from docforge.plans import analytics, candidates, jobs, log_reports, text_reports
+from docforge.sources.tables import change_log, table
+
+
+
+def routes(spark, base):
+    return log_reports.route_records(change_log(spark, base))
+
+
+def job_documents(spark, base):
+    return jobs.job_documents(change_log(spark, base))
+
+
+def candidate_documents(spark, base):
+    return candidates.candidate_documents(change_log(spark, base), table(spark, base, "resume_files"))[0]
+
+
+def candidate_index(spark, base):
+    return candidates.candidate_index(change_log(spark, base), table(spark, base, "resume_files"))
+
 
 BATCH_QUERIES = [
-    log_reports.change_log_routing, log_reports.cdc_record_kinds, log_reports.hot_keys_top,
+    routes, log_reports.cdc_record_kinds, log_reports.hot_keys_top,
     log_reports.cdc_late_records, log_reports.capture_lag_daily, log_reports.transaction_summary,
-    jobs.job_documents_backfill, jobs.cdc_latest_per_key, jobs.job_version_history, jobs.job_lifetime,
+    job_documents, jobs.cdc_latest_per_key, jobs.job_version_history, jobs.job_lifetime,
     jobs.recruiter_activity, jobs.noop_job_updates,
-    candidates.candidate_documents_backfill, candidates.candidate_index_upsert, candidates.orphan_resume_files,
+    candidate_documents, candidate_index, candidates.orphan_resume_files,
     candidates.candidate_identity_clusters,
     text_reports.text_clean_corpus,
     analytics.job_top_terms_tfidf, analytics.token_frequency_by_category, analytics.approx_token_heavy_hitters,
@@ -42,8 +61,6 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_dir):
 
 
 def test_topic_filter_reaches_the_scan(spark, data_dir):
-    from docforge.sources.tables import change_log
-
     df = change_log(spark, f"{data_dir}/sf0.001", topics=["jobsrv.portal.job"]).select("offset")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\]]*(EqualTo|In)\(topic", plan)

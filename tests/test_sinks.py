@@ -1,8 +1,8 @@
 from pyspark.sql import functions as F
 
-from docforge.plans import jobs
+from docforge.plans import candidates, jobs, log_reports
 from docforge.sinks import documents as sink
-from tests.records import envelope, frame, job_row, record
+from tests.records import envelope, frame, job_row, record, user_row
 
 
 def log(spark):
@@ -80,3 +80,40 @@ def test_upsert_any_split_and_replay_equals_full_index(spark, scratch, data_dir)
             sink.upsert(spark, jobs.job_changes(s, jobs.INDEX_OPS, distinct=False), target, "job_id", jobs.enrich_jobs)
         got = sink.read_live(spark, target).select("job_id", "offset", "document").collect()
         assert sorted(got) == sorted(full)
+
+
+def test_backfills_write_documents_and_rejects(spark, scratch):
+    rows = [record(0, envelope("job", "c", job_row(1))), record(1, raw=b"{"), record(2, envelope("job", "c", job_row(2**40))),
+            *(record(i, envelope("user_app", "c", user_row(i, path)), topic="shop.portal.user_app")
+              for i, path in enumerate(["a.pdf", "b.pdf", "c.pdf", "../d", "e.pdf", None]))]
+    store = spark.createDataFrame([("a.pdf", bytearray(b"Sous chef")), ("b.pdf", bytearray(b"\xff\xfe")), ("c.pdf", bytearray(b""))],
+                                  "path string, content binary")
+    log = frame(spark, rows)
+    for _ in range(2):
+        docs = jobs.append_job_documents(log, f"{scratch}/jobs", f"{scratch}/job_rejects")
+        resumes = candidates.append_candidate_documents(log, store, f"{scratch}/resumes", f"{scratch}/resume_rejects")
+    assert [r.job_id for r in docs.collect()] == [1] and [r.document for r in resumes.collect()] == ["sous chef"]
+    rejected = spark.read.parquet(f"{scratch}/job_rejects").collect()
+    assert sorted((r.offset, r.reason, bytes(r.value)[:1]) for r in rejected) == [(1, "malformed", b"{"), (2, "corrupt_row", b"{")]
+    reasons = [(1, "corrupt"), (2, "empty"), (3, "unsafe"), (4, "missing")]
+    assert sorted((r.user_id, r.reason) for r in spark.read.parquet(f"{scratch}/resume_rejects").collect()) == reasons
+    requests = candidates.attachment_requests(log)
+    assert candidates.isolate_errors(requests, store, f"{scratch}/side").count() == 5
+    assert sorted((r.user_id, r.reason) for r in spark.read.parquet(f"{scratch}/side").collect()) == reasons
+    assert log_reports.route_and_quarantine(log, f"{scratch}/quarantine").count() == len(set(r[2:5] for r in rows))
+    assert sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == ["corrupt_row", "malformed"]
+    candidates.write_cleaned_store(store, f"{scratch}/texts")
+    assert [(r.path, r.document) for r in sink.read_state(spark, f"{scratch}/texts").collect()] == [("a.pdf", "sous chef")]
+
+
+def test_backfills_of_an_empty_log(spark, scratch):
+    store = spark.createDataFrame([], "path string, content binary")
+    assert jobs.append_job_documents(frame(spark, []), f"{scratch}/a", f"{scratch}/b").collect() == []
+    assert candidates.append_candidate_documents(frame(spark, []), store, f"{scratch}/c", f"{scratch}/d").collect() == []
+
+
+def test_replacing_an_index_removes_what_is_gone(spark, scratch):
+    rows = spark.createDataFrame([(1, "c", 0, 0), (2, "c", 1, 0)], "user_id int, op string, offset long, partition int")
+    sink.replace_index(spark, rows, f"{scratch}/t", "user_id")
+    sink.replace_index(spark, rows.where("user_id = 2"), f"{scratch}/t", "user_id")
+    assert [r.user_id for r in sink.read_live(spark, f"{scratch}/t").collect()] == [2]
