@@ -3,12 +3,15 @@ and the saved cleaner that batch and streaming jobs share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.functions import text as tx
 from docforge.operators import stages
-from docforge.runtime import checkpoint_root, widen
+from docforge.operators.languages import (
+    LanguageModel, learn_languages, load_language_model, predicted_language, remove_stopwords_of, save_language_model,
+)
+from docforge.runtime import checkpoint_root, widen, work_dir
 from docforge.sources.tables import table
 
 
@@ -119,3 +122,23 @@ TOKENIZE_SQL = _step_sql("words", "tokens")
 REMOVE_STOPWORDS_SQL = _step_sql("tokens_clean", "tokens_clean")
 DROP_SHORT_TOKENS_SQL = _step_sql("tokens", "tokens")
 DOCUMENT_FROM_TOKENS_SQL = _step_sql("document", "document")
+
+
+def clean_by_language(docs: DataFrame, model: LanguageModel, known: Column) -> DataFrame:
+    """``(doc_id, language, tokens)``: Unicode tokens without the stop words of each text's language.
+
+    Where ``known`` holds, a row's own ``lang`` counts; else it is predicted from the text alone.
+    """
+    language = F.when(known, F.col("lang")).otherwise(predicted_language(F.col("text"), model))
+    rows = docs.select("doc_id", language.alias("language"), tx.tokenize_unicode("text").alias("tokens"))
+    tokens = remove_stopwords_of(F.col("tokens"), F.col("language"), model.languages, docs.sparkSession)
+    return rows.select("doc_id", "language", tokens.alias("tokens"))
+
+
+def text_clean_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the corpus with the stop words of each text's language, learned from four fifths of the documents."""
+    docs = widen(table(spark, base_dir, "documents"))
+    learned_from = F.col("lang").isNotNull() & (F.col("doc_id") % 5 != 0)
+    path = work_dir(spark, "language-model")
+    save_language_model(learn_languages(docs.where(learned_from)), spark, path)
+    return clean_by_language(docs, load_language_model(spark, path), learned_from)
