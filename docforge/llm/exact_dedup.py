@@ -13,7 +13,6 @@ up a third of the corpus costs one row per task.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docforge.llm.rows import one_row_each
 from docforge.llm.text import fold_ascii
-from docforge.runtime import persist_cut, work_dir
+from docforge.runtime import path_names, persist_cut, work_dir
 from docforge.sources.tables import table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -86,6 +85,12 @@ def _contents(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     return texts.withColumn("digest", digest(F.col("text")))
 
 
+def _name(arrivals: DataFrame) -> str:
+    """A name that the same arrivals always have, whatever their order and place."""
+    marks = [F.xxhash64("digest", "doc_id", F.lit(i)).cast("decimal(38,0)") for i in range(2)]
+    return "-".join(str(x or 0) for x in arrivals.agg(F.count(F.lit(1)), *map(F.sum, marks)).first())
+
+
 def _collisions(texts: DataFrame) -> DataFrame:
     """Digests under which not all texts are the same, byte by byte."""
     ends = texts.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
@@ -103,17 +108,25 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     ``text`` are ignored.
 
     By default each call starts afresh.  ``state`` names a shared folder whose state the
-    documents continue, and ``earlier`` holds the documents that it has seen, whose texts the
+    documents continue; a run over the same documents may be repeated and changes nothing. ``earlier`` holds the documents that it has seen, whose texts the
     new ones are compared with.
     """
     spark = docs.sparkSession
-    state = state or work_dir(spark, "exact-dedup")
-    run = f"{state}/arrivals/{uuid.uuid4().hex}"
     texts = _contents(docs, digest)
-    texts.select("digest", "doc_id", "locator").write.parquet(run)
+    arrivals = texts.select("digest", "doc_id", "locator")
+    if state is None:
+        state = work_dir(spark, "exact-dedup")
+        run = f"{state}/arrivals/first"
+    else:
+        arrivals = persist_cut(arrivals)
+        run = f"{state}/arrivals/{_name(arrivals)}"
+    if "_SUCCESS" not in (path_names(spark, run) or ()):
+        arrivals.write.mode("overwrite").parquet(run)
     retained = persist_cut(update_state(spark, state))
     arrivals = spark.read.schema(ARRIVAL).parquet(run).drop("locator")
     verdicts = arrivals.join(retained.drop("locator"), "digest")
+    repeated = retained.where("group_size > 1").select("digest")
+    texts = texts.join(repeated, "digest", "left_semi")
     everything = texts
     if earlier is not None:
         # Only the documents that the state retained, found by their files and ids.

@@ -17,12 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docforge.llm.license_templates import PHRASES, TEMPLATES
+from docforge.llm.license_templates import DENIALS, PHRASES, TEMPLATES
 from docforge.sources.tables import table
 
 #: Letters A-Z lower-cased, digits and all non-ASCII bytes as they are, all else a space.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
+DENIED = frozenset(word.encode() for word in DENIALS)
+
 SCAN = "struct<n_words: bigint, phrases: array<struct<label: string, word: bigint>>, notices: array<struct<label: string, word: bigint, words: bigint>>>"
 
 
@@ -111,7 +113,7 @@ def scan(text: str | None, phrases: dict[str, str], templates: list[Automaton])
             # The earliest start takes in the optional words before the anchor.
             for start in range(max(0, at - template.before), at + 1):
                 if n := template.longest(words, start):
-                    if start + n > at:
+                    if start + n > at and DENIED.isdisjoint(words[max(0, start - 2):start]):
                         notices.add(Notice(template.label, start, n))
                         break
     # "CC BY-NC" also holds "CC BY": where notices overlap, the longest is meant.
@@ -125,7 +127,11 @@ def scan(text: str | None, phrases: dict[str, str], templates: list[Automaton])
 
 def license_matches(text: Column, phrases: dict[str, str] = PHRASES,
                     templates: tuple[tuple[str, str], ...] = TEMPLATES) -> Column:
-    """``struct<n_words, phrases, notices>`` of each whole text; a null text has no words."""
+    """``struct<n_words, phrases, notices>`` of each whole text; a null text has no words.
+
+    A notice that is denied ("not licensed under ...") does not count.  Every row is judged by
+    itself; repeated rows get equal results, and an empty table stays empty.
+    """
     @F.pandas_udf(SCAN)
     def matches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         compiled = [Automaton(label, template) for label, template in templates]
@@ -135,12 +141,13 @@ def license_matches(text: Column, phrases: dict[str, str] = PHRASES,
     return matches(text)
 
 
-def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+def scan_licenses(docs: DataFrame) -> DataFrame:
     """For every document, where it names a license and which licenses it is under.
 
     ``score`` is 1 where a whole notice was accepted, 0.5 where a license is only named, else 0.
+    Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    found = table(spark, base_dir, "documents").select("doc_id", license_matches(F.col("text")).alias("m"))
+    found = docs.select("doc_id", license_matches(F.col("text")).alias("m"))
     base, all_labels = F.col("m.phrases.label"), F.concat("m.phrases.label", "m.notices.label")
     comma = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     score = F.when(F.size("m.notices") > 0, 1.0).when(F.size("m.phrases") > 0, 0.5).otherwise(0.0)
@@ -148,3 +155,8 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "m.n_words", F.size("m.phrases").cast("bigint").alias("n_base"),
         F.array_min("m.phrases.word").alias("first_word"), F.array_max("m.phrases.word").alias("last_word"),
         comma(base).alias("base_labels"), comma(all_labels).alias("labels"), score.alias("score"), "m.notices")
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licenses of every document."""
+    return scan_licenses(table(spark, base_dir, "documents"))

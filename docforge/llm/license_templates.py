@@ -2,12 +2,16 @@
 
 In a template, words between ``<<optional>>`` and ``<<end>>`` may be missing, and
 ``<<any N>>`` stands for up to N words of any kind, such as a name or a year.  All other words
-must stand as written; case, punctuation and line breaks do not matter.
+must stand as written; case, punctuation and line breaks do not matter.  License documents that
+must not be changed are known by their title and opening.
 """
 
 #: Phrases whose words name a license, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Words that deny a notice when one of them stands among the two words before it.
+DENIALS = ("not", "never", "cannot", "longer", "t")
+
 #: Creative Commons licenses by their full names.
 CREATIVE_COMMONS = {
     "cc-by": ("Attribution",),
@@ -17,12 +21,15 @@ CREATIVE_COMMONS = {
     "cc-by-nc-sa": ("Attribution-NonCommercial-ShareAlike",),
     "cc-by-nc-nd": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
 }
+#: Licenses of the GNU family by what stands before "General Public License".
+GNU = {"gpl": "", "lgpl": "Lesser", "agpl": "Affero"}
+
 VERSION = " ".join(f"<<optional>>{x}<<end>>" for x in ("1.0", "2.0", "2.5", "3.0", "4.0", "International", "Unported", "License"))
 
 #: Templates of license notices and of the whole terms of licenses, with their labels.
 TEMPLATES = (
-    ("mit", "<<optional>>This <<any 3>> is<<end>> <<optional>>released<<end>> <<optional>>licensed<<end>> under the"
-            " <<optional>>terms of the<<end>> MIT License"),
+    *(("mit", f"<<optional>>This <<any 3>> is<<end>> {given} under the <<optional>>terms of the<<end>> MIT License")
+      for given in ("licensed", "released", "distributed", "available", "provided")),
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         <<optional>>associated<<end>> documentation <<optional>>files<<end>> (the "<<any 3>>"), to deal in the <<any 3>>
         without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
@@ -39,10 +46,20 @@ TEMPLATES = (
         applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
         WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
         governing permissions and limitations under the License"""),
-    ("gpl", """<<optional>>This <<any 3>> is<<end>> licensed under the <<optional>>terms of the<<end>> <<optional>>GNU<<end>>
-        <<optional>>Lesser<<end>> <<optional>>Affero<<end>> General Public License<<optional>>, version <<any 2>><<end>>"""),
-    ("gpl", """you can redistribute it and/or modify it under the terms of the GNU <<optional>>Lesser<<end>>
-        <<optional>>Affero<<end>> General Public License as published by the Free Software Foundation"""),
+    *((label, f"""<<optional>>This <<any 3>> is<<end>> {given} under the <<optional>>terms of the<<end>> <<optional>>GNU<<end>>
+        {kind} General Public License<<optional>>, version <<any 2>><<end>>""")
+      for label, kind in GNU.items() for given in ("licensed", "released", "distributed")),
+    *((label, f"""you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License as published by
+        the Free Software Foundation<<optional>>, either version <<any 2>> of the License, or (at your option) any later version<<end>>""")
+      for label, kind in GNU.items()),
+    *((label, f"""GNU {kind} GENERAL PUBLIC LICENSE Version <<any 6>> Copyright (C) <<any 12>> Everyone is permitted to copy and
+        distribute verbatim copies of this license document, but changing it is not allowed""") for label, kind in GNU.items()),
+    ("apache", """Apache License Version 2.0, January 2004 <<optional>>http<<end>> <<optional>>https<<end>> www.apache.org/licenses/
+        TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""),
+    ("commons-clause", """The Software is provided to you by the Licensor under the License, as defined below, subject to the following
+        condition. Without limiting other conditions in the License, the grant of rights under the License will not include, and the
+        License does not grant to you, the right to Sell the Software"""),
+    ("commons-clause", "with <<optional>>the<<end>> Commons Clause"),
     ("bsd", "<<optional>>licensed<<end>> <<optional>>released<<end>> under the <<any 3>> BSD License"),
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
         the following conditions are met: <<any 1>> Redistributions of source code must retain the above copyright notice, this

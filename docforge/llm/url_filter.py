@@ -44,14 +44,21 @@ RULES = (
     Rule("com", "/de/", "block"),
 )
 
-#: Terms of adult, gambling, pharmacy and spam sites; the soft ones also occur on ordinary sites.
+#: Terms of adult, gambling, pharmacy and spam sites in several languages.  Strict ones have no other
+#: use in a URL; the soft ones also stand in those of ordinary sites, advice pages among them.
 VOCABULARY = Vocabulary(
-    strict=("porn", "porno", "xxx", "hentai", "nsfw", "adult", "camgirls", "casino", "casinos", "jackpot", "viagra",
-            "cialis", "warez", "spam", "malware", "phishing"),
-    soft=("ads", "banner", "bet", "bets", "betting", "bonus", "cheap", "clickbait", "coupon", "crack", "dating", "deals",
-          "download", "escort", "free", "gambling", "girls", "keygen", "loan", "loans", "lottery", "nude", "pharmacy",
-          "pills", "poker", "popup", "prize", "promo", "sex", "sexy", "slots", "torrent", "track", "tracker", "tracking",
-          "win", "winner"),
+    strict=tuple("""
+        porn porno pornos pornhub pornografia pornographie xxx hentai nsfw camgirls camgirl milf blowjob gangbang sexcam sexcams
+        sexshop escorts casino casinos kasino jackpot sportsbook viagra cialis levitra kamagra tramadol warez keygen
+    """.split()),
+    soft=tuple("""
+        ads adult adults banner bet bets betting blackjack bonus cheap clickbait coupon crack cracked dating deals escort free
+        gambling girls hot loan loans lottery malware naked nude payday pharmacy phishing pills poker popup prize promo replica
+        roulette sex sexy singles slots spam torrent torrents track tracker tracking win winner
+        apuestas barato chicas desnudas gratis tragamonedas apostas gratuito nudes
+        gluecksspiel kostenlos nackt pillen wetten gratuit nue pilules rencontre
+        gratuita scommesse nuda incontri pillole besplatno stavki znakomstva
+    """.split()),
 )
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +38,6 @@ REVISIT_BYTES = 1000
 #: archives of many terabytes want both larger.
 SHARD_BYTES, FILE_BYTES = 32_000_000, 32_000_000
 
-#: Equal ranges of ids for which bytes are summed up to set the shards' borders.
-ID_RANGES = 10_000
-
 #: The first half of record ids; the second half is the page's id.
 RECORD_SPACE, NO_ID_SPACE = 0x6D1F5C0E3A5B4C7D, 0x6D1F5C0E3A5B4C7E
 
@@ -103,11 +102,28 @@ class RollingFile:
             self.out, self.number = None, self.number + 1
 
 
-def _shards(sizes: DataFrame, shard_bytes: int) -> DataFrame:
-    """``(id_range, shard)``, at most ``ID_RANGES + 1`` rows; null ids are range 0."""
-    sums = sizes.groupBy("id_range").agg(F.sum("payload_bytes").alias("bytes"))
-    before = F.sum("bytes").over(Window.orderBy("id_range")) - F.col("bytes")
-    return sums.select("id_range", F.floor(before / shard_bytes).cast("int").alias("shard"))
+def _borders(sizes: DataFrame, shard_bytes: int) -> list[float]:
+    """The first id of every shard but the first; shards hold about ``shard_bytes`` each.
+
+    Sums over the ids in order make them, so they depend on the pages alone.
+    """
+    by_id = sizes.where("page_id IS NOT NULL").groupBy("page_id").agg(F.sum("payload_bytes").alias("bytes"))
+    parts = persist_cut(by_id.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()))
+    # The parts are in order of id, so each continues from the sum of those before it.
+    sums = parts.groupBy("part").agg(F.sum("bytes").alias("sum"))
+    before = sums.select("part", (F.sum("sum").over(Window.orderBy("part")) - F.col("sum")).alias("before"))
+    within = F.sum("bytes").over(Window.partitionBy("part").orderBy("page_id")) - F.col("bytes")
+    shard = F.floor((F.col("before") + within) / shard_bytes).alias("shard")
+    firsts = parts.join(F.broadcast(before), "part").select("page_id", shard).groupBy("shard").agg(F.min("page_id").alias("start"))
+    return sorted({float(r.start) for r in firsts.where("shard > 0").collect()})
+
+
+def _sharded(rows: DataFrame, borders: list[float]) -> DataFrame:
+    """Add the ``shard`` of each row's ``page_id``; null ids are in the first."""
+    splits = [-math.inf, *borders, math.inf] if borders else [-math.inf, 0.0, math.inf]
+    numbered = Bucketizer(splits=splits, inputCol="id", outputCol="shard").transform(
+        rows.withColumn("id", F.coalesce(F.col("page_id").cast("double"), F.lit(-1.7e308))))
+    return numbered.drop("id").withColumn("shard", F.col("shard").cast("int") if borders else F.lit(0))
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", revisit_bytes: int = REVISIT_BYTES,
@@ -123,20 +139,14 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:0
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"))
-    ends = pages.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high")).first()
-    width = max(1, -(-((ends.high or 0) - (ends.low or 0) + 1) // ID_RANGES))
-    id_range = F.coalesce(F.floor((F.col("page_id") - F.lit(ends.low or 0)) / width) + 1, F.lit(0)).cast("int").alias("id_range")
-    sizes = persist_cut(pages.select("page_id", id_range, F.octet_length("payload").alias("payload_bytes"),
-                                     F.sha1("payload").alias("digest")))
-    shards = F.broadcast(persist_cut(_shards(sizes, shard_bytes)))
+    sizes = persist_cut(pages.select("page_id", F.octet_length("payload").alias("payload_bytes"), F.sha1("payload").alias("digest")))
+    borders = _borders(sizes, shard_bytes)
     large = sizes.where(F.col("payload_bytes") >= revisit_bytes)
     kept = large.groupBy("digest", "payload_bytes").agg(F.max("page_id").alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    decisions = large.join(kept, ["digest", "payload_bytes"]).select("id_range", "page_id", F.lit(0).alias("kind"), "digest", "keep")
-    rows = pages.select(id_range, "page_id", F.lit(1).alias("kind"), "url", "payload").unionByName(
-        decisions.distinct(), allowMissingColumns=True).join(shards, "id_range").drop("id_range")
-    count = shards.agg(F.max("shard")).first()[0] or 0
+    decisions = large.join(kept, ["digest", "payload_bytes"]).select("page_id", F.lit(0).alias("kind"), "digest", "keep")
+    rows = pages.select("page_id", F.lit(1).alias("kind"), "url", "payload").unionByName(decisions.distinct(), allowMissingColumns=True)
     order = ["shard", F.col("page_id").asc_nulls_first(), "kind"]
-    ordered = rows.repartitionByRange(count + 1, "shard").sortWithinPartitions(*order)
+    ordered = _sharded(rows, borders).repartitionByRange(len(borders) + 1, "shard").sortWithinPartitions(*order)
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1], recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,6 @@
+import random
+import re
+
 import duckdb
 from documents import documents, kept
 from pyspark.sql import functions as F
@@ -45,5 +48,23 @@ def test_state_remembers_earlier_runs(spark, scratch):
     assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows) == [(0, 1, 2, False), (3, 3, 2, True), (4, 4, 1, True)]
 
 
+def test_repeated_runs_count_once(spark, scratch):
+    docs = documents(spark, ROWS)
+    once = sorted(map(tuple, exact_dedup.exact_duplicates(docs, state=f"{scratch}/state").collect()), key=repr)
+    again = sorted(map(tuple, exact_dedup.exact_duplicates(docs.repartition(3), state=f"{scratch}/state").collect()), key=repr)
+    assert once == again == sorted(map(tuple, exact_dedup.exact_duplicates(docs).collect()), key=repr)
+
+
+def test_groups_equal_a_plain_search(spark):
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choice("aAbBéÉ ") for _ in range(rng.randint(0, 3)))) for i in range(400)]
+    groups = {}
+    for i, text in rows:
+        groups.setdefault(re.sub("[A-Z]", lambda c: c[0].lower(), text), []).append(i)
+    expected = sorted((i, max(ids), len(ids), i == max(ids)) for ids in groups.values() for i in ids)
+    found = exact_dedup.exact_duplicates(documents(spark, rows)).select("doc_id", "keep_id", "group_size", "kept")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_empty_table(spark):
     assert exact_dedup.drop_duplicates(documents(spark, [])).count() == 0

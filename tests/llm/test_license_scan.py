@@ -60,3 +60,24 @@ def test_places_match_a_plain_search_on_odd_rows(spark, data_dir):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
         places = {(label, i) for phrase, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()}
         assert m.n_words == len(words) and {(p.label, p.word) for p in m.phrases} == places and len(m.phrases) == len(places)
+
+
+def test_denials_and_mentions_are_no_notices():
+    labels = lambda text: [n["label"] for n in scan(text, PHRASES, COMPILED)["notices"]]
+    for text in ("This code is not licensed under the MIT License.", "Projects under the MIT License are popular.",
+                 "It isn't released under the MIT License", "no longer licensed under the GNU General Public License"):
+        assert labels(text) == [], text
+    assert labels("This code is licensed under the MIT License") == ["mit"]
+    assert labels("released under the GNU Affero General Public License, version 3") == ["agpl"]
+    assert labels("licensed under the GNU Lesser General Public License") == ["lgpl"]
+    assert labels("Licensed under the Apache License, Version 2.0, with the Commons Clause") == ["apache", "commons-clause"]
+
+
+def test_columns_of_documents(spark):
+    rows = [(1, "Released under the MIT License. See the Apache License."), (2, "Mit license"), (3, None), (4, "licensed under the GNU Affero General Public License"),
+            (4, "licensed under the GNU Affero General Public License")]
+    docs = documents(spark, rows, extra=True)
+    found = [tuple(r)[:8] for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()]
+    agpl = (4, 8, 1, 5, 5, "gpl", "agpl,gpl", 1.0)
+    assert found == [(1, 9, 2, 3, 7, "apache,mit", "apache,mit", 1.0), (2, 2, 1, 0, 0, "mit", "mit", 0.5), (3, 0, 0, None, None, "", "", 0.0), agpl, agpl]
+    assert license_scan.scan_licenses(docs.limit(0)).collect() == []

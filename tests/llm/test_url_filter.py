@@ -34,3 +34,11 @@ def test_terms_match_a_plain_search():
         words = set(re.findall(r"[^\W\d_]+", url.lower()))
         expected = bool(words & set(vocabulary.strict)) or len(words & set(vocabulary.soft)) >= vocabulary.soft_limit
         assert url_filter.unwanted(url, terms, vocabulary.soft_limit) == expected, url
+
+
+def test_advice_pages_stay_and_unwanted_sites_go():
+    terms, limit = url_filter.compile_terms(url_filter.VOCABULARY), url_filter.VOCABULARY.soft_limit
+    for path in ("security/phishing-awareness", "adult-education", "how-to-stop-spam", "free-download", "history-of-paris", "credit-unions"):
+        assert not url_filter.unwanted(f"http://x.net/{path}", terms, limit), path
+    for host in ("porno-gratis.net", "apuestas-bonus.net", "nackt-kostenlos.net", "adult-dating.net", "cheap-pillen.net"):
+        assert url_filter.unwanted(f"http://{host}/", terms, limit), host

@@ -43,3 +43,11 @@ def test_reruns_write_the_same_files(spark, scratch):
 def test_empty_table(spark, scratch):
     assert warc.write_archive(pages(spark, ROWS).limit(0), f"{scratch}/a").count() == 0
     assert warc.read_archive(spark, f"{scratch}/a").count() == 0
+
+
+def test_ids_far_apart_are_spread_over_shards(spark, scratch):
+    ids = [-2**63, *range(40), 2**62, 2**63 - 1]
+    rows = [(i, "http://a/", f"{i} " * 50) for i in ids]
+    manifest = warc.write_archive(pages(spark, rows), f"{scratch}/a", shard_bytes=600).collect()
+    assert len(manifest) > 5 and max(f.records for f in manifest) < 15
+    assert sorted(r.page_id for r in warc.read_archive(spark, f"{scratch}/a").collect()) == ids
