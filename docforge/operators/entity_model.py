@@ -35,8 +35,11 @@ LABELS = ("SKILL", "ORG", "GPE", "ROLE", "PERSON")
 #: Rows of the weight table (descriptions are hashed to them), and neighbours that are looked at.
 TABLE_ROWS, REACH = 1 << 17, 2
 
-#: Passages that one task learns from, rounds of averaging, and passes and step size in each round.
-PASSAGES_PER_TASK, ROUNDS, PASSES, STEP = 20_000, 2, 3, 0.2
+#: Most passages that one task learns from, and fewest where there are up to four tasks.
+PASSAGES_PER_TASK, LEAST_PER_TASK = 20_000, 400
+
+#: Rounds of averaging, and passes and step size in each round.
+ROUNDS, PASSES, STEP = 3, 3, 0.2
 
 #: Passages of one gradient step, and the pull of all weights towards zero.
 STEP_PASSAGES, DECAY = 64, 1e-5
@@ -249,7 +252,8 @@ def fit_entity_model(passages: DataFrame, labels: tuple[str, ...] = LABELS, roun
     Passages that are not annotated (null entities) are left out.  Without any, the model finds nothing.
     """
     marked = passages.where("text IS NOT NULL AND entities IS NOT NULL").select("text", "entities")
-    tasks = max(1, math.ceil(marked.count() / PASSAGES_PER_TASK))
+    count = marked.count()
+    tasks = max(1, math.ceil(count / PASSAGES_PER_TASK), min(4, count // LEAST_PER_TASK))
     marked = persist_cut(marked.repartition(tasks, F.xxhash64("text")))
     spark, model = passages.sparkSession, EntityModel.blank(labels)
     tags = model.pairs.shape[0]

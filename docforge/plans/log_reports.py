@@ -96,7 +96,8 @@ ROUTE_COLUMNS = ["topic", "partition", "offset", "route", "reason", "table", "op
 def route_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every record sorted into a flow (its table name), ``skipped`` or ``rejected``.
 
-    Rejects carry a reason: malformed, no_payload, unknown_table or corrupt_row.
+    Rejects carry a reason: malformed, no_payload, unknown_table or corrupt_row.  With
+    ``keep_value`` they carry their raw bytes too.
     """
     keep = ("value",) if keep_value else ()
     d = decode(widen(records), KEY_ONLY, keep=keep)
@@ -122,7 +123,10 @@ def route_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
         F.when(is_envelope(), F.col("table")).alias("table"),
         F.when(is_envelope(), F.col("op")).alias("op"),
         *keep,
-    ).select(*RECORD_KEY, F.col("_route.r").alias("route"), F.col("_route.why").alias("reason"), "table", "op", *keep)
+    )
+    # Only the bytes of rejects are kept, so that no others are shuffled.
+    value = [F.when(F.col("_route.r") == "rejected", F.col(name)).alias(name) for name in keep]
+    out = out.select(*RECORD_KEY, F.col("_route.r").alias("route"), F.col("_route.why").alias("reason"), "table", "op", *value)
     return distinct_records(out)
 
 
@@ -292,8 +296,7 @@ def cdc_record_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_and_quarantine(records: DataFrame, rejects: str, batch_id: int = 0) -> DataFrame:
     """The route of every record; rejected ones are appended to ``rejects`` with their bytes and reason."""
-    routed = persist_cut(route_records(records, keep_value=True).withColumn(
-        "value", F.when(F.col("route") == "rejected", F.col("value"))))
+    routed = persist_cut(route_records(records, keep_value=True))
     append_batch(quarantine(routed), rejects, batch_id)
     return routed.drop("value")
 
