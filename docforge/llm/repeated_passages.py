@@ -48,6 +48,7 @@ BROADCAST_ROWS = 500_000
 
 SUFFIX = "suffix binary, before binary, doc_id bigint, word bigint"
 COMPARED = "doc_id bigint, word bigint, ahead bigint, after bigint, start bigint, stop bigint, other_id bigint, suffix binary, before binary, border boolean"
+OWNED = ("passage", "doc_id", "start", "word", "last_id", "near_id", "near_word")
 MATCH = pa.schema([*((name, pa.int64()) for name in ("doc_id", "word", "ahead", "after", "start", "stop", "other_id")),
                    ("suffix", pa.binary()), ("before", pa.binary()), ("border", pa.bool_())])
 
@@ -272,12 +273,13 @@ def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int) -> DataFr
 
 
 def _owned(suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """``(passage, doc_id, start, word, last_id)``: runs of ``min_words`` words by hash, each under its minimiser ``word``.
+    """``(passage, doc_id, start, word, last_id, near_id, near_word)``: runs of ``min_words`` words by hash, each under its minimiser ``word``.
 
-    Of equal runs in a batch only the first is given, with the last document among them.  Each
-    other suffix gives one run for each suffix that has first ones of its runs, which links the two.
+    Equal runs of several documents in a batch are linked at once: the first is given with the last
+    document among them, and each other suffix once with the place of a first one, ``near_id`` and
+    ``near_word``.  So a passage that most documents hold leaves a few rows to compare for each batch.
     """
-    schema = pa.schema([(c, pa.int64()) for c in ("passage", "doc_id", "start", "word", "last_id")])
+    schema = pa.schema([(c, pa.int64()) for c in OWNED])
     offsets = np.arange(seed_words - min_words, 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,17 +303,18 @@ def _owned(suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
                 row, start, hashes = row[order], start[order], hashes[order]
                 new = np.r_[True, hashes[1:] != hashes[:-1]][: len(row)]
                 begins = np.flatnonzero(new)
-                last = ids[row]
-                last[begins] = ids[row[np.r_[begins[1:], len(row)][: len(begins)] - 1]]
-                others = np.flatnonzero(~new)
-                first_row = row[begins[np.cumsum(new)[others] - 1]]
-                _, linking = np.unique(row[others] * len(codes) + first_row, return_index=True)
-                kept = np.concatenate([begins, others[linking]])
+                alike = np.cumsum(new) - 1
+                first_row = row[begins][alike]
+                last = ids[row[np.r_[begins[1:], len(row)][: len(begins)] - 1]][alike]
+                near = ~new & (ids[first_row] < last)
+                linked = np.flatnonzero(near)
+                _, once = np.unique(row[linked] * len(codes) + first_row[linked], return_index=True)
+                kept = np.concatenate([np.flatnonzero(~near), linked[once]])
                 columns = hashes[kept].view(np.int64), ids[row[kept]], start[kept], words[row[kept]], last[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+                places = (pa.array(x[first_row[kept]], mask=~near[kept]) for x in (ids, words))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *places], schema=schema)
 
-    return suffixes.select("doc_id", "word", "after", "suffix", "before").mapInArrow(
-        find, "passage bigint, doc_id bigint, start bigint, word bigint, last_id bigint")
+    return suffixes.select("doc_id", "word", "after", "suffix", "before").mapInArrow(find, ", ".join(f"{c} bigint" for c in OWNED))
 
 
 def _joined(spans: DataFrame, *keep: Column) -> DataFrame:
@@ -327,16 +330,19 @@ def _joined(spans: DataFrame, *keep: Column) -> DataFrame:
 
 def _classed(spans: DataFrame, suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     """The spans with their class and the parts of them that stay."""
-    alike = Window.partitionBy("passage")
+    # Rows that are linked already are dealt by their links, not all by a common passage.
+    alike = Window.partitionBy("passage", "near_id", "near_word")
+    linked = F.col("near_id").isNotNull()
     runs = (
         _owned(suffixes, min_words, seed_words)
         .withColumns({"low": F.min(F.struct("doc_id", "start", "word")).over(alike), "high": F.max("last_id").over(alike)})
-        .where("low.doc_id < high")
+        .where(linked | (F.col("low.doc_id") < F.col("high")))
     )
-    first = F.when((F.col("doc_id") == F.col("low.doc_id")) & (F.col("start") == F.col("low.start")), F.col("start"))
+    link = F.struct(F.coalesce("near_id", "low.doc_id").alias("doc_id"), F.coalesce("near_word", "low.word").alias("word"))
+    first = F.when(~linked & (F.col("doc_id") == F.col("low.doc_id")) & (F.col("start") == F.col("low.start")), F.col("start"))
     # All runs of one minimiser hold it, so together they are one span.
     places = runs.groupBy("doc_id", "word").agg(
-        F.collect_set(F.struct("low.doc_id", "low.word")).alias("links"), F.min(first).alias("start"), (F.max(first) + min_words).alias("stop"))
+        F.collect_set(link).alias("links"), F.min(first).alias("start"), (F.max(first) + min_words).alias("stop"))
     opened = spans.select("doc_id", F.col("start_word").alias("word"), "start_word")
     so_far = Window.partitionBy("doc_id").orderBy("word", F.col("start_word").isNull()).rowsBetween(Window.unboundedPreceding, 0)
     places = _stored(

@@ -88,6 +88,16 @@ def test_spans_of_a_corpus_match_a_plain_search(spark, data_dir):
     check_classes(rows, found, 50)
 
 
+def test_a_passage_within_one_that_a_document_repeats(spark):
+    rng = random.Random(5)
+    fresh = lambda n: " ".join(f"w{rng.random():.9f}" for _ in range(n))
+    passage, around = fresh(50), fresh(30)
+    rows = [(1, f"{around} {passage} {fresh(9)} {around} {passage}"), (2, f"{fresh(9)} {passage} {fresh(9)}"), (3, f"{around} {fresh(60)} {around}")]
+    found = repeated_passages.shared_passages(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word) for r in found) == plain_search(rows, 50)
+    check_classes(rows, found, 50)
+
+
 def test_no_rows_and_no_ids(spark):
     assert repeated_passages.shared_passages(documents(spark, [])).count() == 0
     assert repeated_passages.shared_passages(documents(spark, [(None, "a " * 90), (None, "a " * 90)])).count() == 0
