@@ -98,6 +98,17 @@ def test_a_passage_within_one_that_a_document_repeats(spark):
     check_classes(rows, found, 50)
 
 
+def test_a_common_passage_leaves_few_rows_to_compare(spark):
+    codes = repeated_passages.word_codes(" ".join(f"w{i}" for i in range(60)))
+    places, _ = repeated_passages.minimisers(codes, 50, 8)
+    ordered = codes.astype(">u4").view("u1").reshape(-1, 4)[:, 1:]
+    rows = [(i, at, 50, ordered[at : at + 50].tobytes(), ordered[:at][::-1].tobytes()) for at in places.tolist() for i in range(3000)]
+    suffixes = spark.createDataFrame(rows, "doc_id bigint, word bigint, after bigint, suffix binary, before binary").coalesce(1)
+    found = repeated_passages._owned(suffixes, 50, 8).collect()
+    assert {r.doc_id for r in found} == set(range(3000))
+    assert sum(r.near_id is None for r in found) <= 11 * (1 + len(rows) // 4096)
+
+
 def test_no_rows_and_no_ids(spark):
     assert repeated_passages.shared_passages(documents(spark, [])).count() == 0
     assert repeated_passages.shared_passages(documents(spark, [(None, "a " * 90), (None, "a " * 90)])).count() == 0
