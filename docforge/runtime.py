@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/docforge/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that writes rows to a folder of their own and reads them from there.
+
+    The folders are removed at the end of the block, so nothing lazy may read them after it.
+    """
+    folders = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folder = work_dir(spark, name)
+        folders.append(folder)
+        rows.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def path_names(spark: SparkSession, path: str) -> list[str] | None:
     """Names of what lies in a folder that any of Spark's file systems reaches; none if it is missing."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
