@@ -24,7 +24,7 @@ compared once more among themselves, a few rows for each partition.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +33,15 @@ from pyspark.sql import functions as F
 
 from docforge.llm.simhash_dedup import FOLD
 from docforge.operators.components import connected_components
-from docforge.runtime import persist_cut, work_dir
+from docforge.runtime import scratch_tables, work_dir
 from docforge.sources.tables import table
 
 #: Fewest words of a shared passage, and words of the run by which minimisers are chosen.
 MIN_WORDS, SEED_WORDS = 50, 8
 
+#: Writes rows to a folder and reads them from there.
+Store = Callable[[DataFrame], DataFrame]
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 CODE_BYTES = 3
@@ -184,7 +187,7 @@ class _Neighbours:
         return found
 
 
-def _compare(suffixes: DataFrame, order: list[str], min_words: int, parts: int) -> DataFrame:
+def _compare(suffixes: DataFrame, order: list[str], min_words: int, parts: int, store: Store) -> DataFrame:
     """All suffixes, written in order, with what they share with their neighbours.
 
     The suffixes on the borders of the partitions come twice, as compared within their
@@ -206,13 +209,14 @@ def _compare(suffixes: DataFrame, order: list[str], min_words: int, parts: int)
         yield pa.RecordBatch.from_pylist([dict(zip(("suffix", "before", "doc_id", "word", "border"), (*x, True))) for x in edge], MATCH)
 
     sort = lambda rows: rows.sortWithinPartitions(*order).mapInArrow(compare, COMPARED)
-    compared = _stored(sort(suffixes.repartitionByRange(parts, *order)))
+    compared = store(sort(suffixes.repartitionByRange(parts, *order)))
     borders = sort(compared.where("border").select("suffix", "before", "doc_id", "word").coalesce(1))
     return compared.unionByName(borders).where("NOT border").drop("border")
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    folder = work_dir(rows.sparkSession, "suffix-array")
+    """Rows in a folder that stays, as the result reads them."""
+    folder = work_dir(rows.sparkSession, "shared-passages")
     rows.write.parquet(folder)
     return rows.sparkSession.read.parquet(folder)
 
@@ -252,7 +256,7 @@ def _windows(rows: DataFrame, min_words: int) -> DataFrame:
     return rows.select("doc_id", "word", "first", "last", "suffix", "before").mapInArrow(find, "doc_id bigint, start bigint, passage bigint")
 
 
-def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int) -> DataFrame:
+def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int, store: Store) -> DataFrame:
     """Passages of ``min_words`` words that the neighbours have left open.
 
     ``bounds`` says how far a suffix's document can share words with others, and how far its
@@ -260,13 +264,13 @@ def _looked_up(suffixes: DataFrame, bounds: DataFrame, min_words: int) -> DataFr
     """
     covered = (F.col("start") <= F.col("word") - F.col("ahead")) & (F.col("stop") >= F.col("word") + F.col("after"))
     left_open = (F.col("ahead") + F.col("after") >= min_words) & ~F.coalesce(covered, F.lit(False))
-    unsure = _stored(bounds.where(left_open).select("doc_id", "word", "seed", (-F.col("ahead")).alias("first"), F.col("after").alias("last")))
+    unsure = store(bounds.where(left_open).select("doc_id", "word", "seed", (-F.col("ahead")).alias("first"), F.col("after").alias("last")))
     texts = suffixes.select("doc_id", "word", "seed", "suffix", "before")
     asked = _windows(texts.drop("seed").join(_sized(unsure.drop("seed")), ["doc_id", "word"]), min_words)
-    asked = _stored(asked.distinct())
-    seeds = _stored(unsure.select("seed").distinct())
+    asked = store(asked.distinct())
+    seeds = store(unsure.select("seed").distinct())
     alike = texts.join(_sized(seeds), "seed", "left_semi").withColumns({"first": F.lit(-min_words).cast("bigint"), "last": F.lit(min_words).cast("bigint")})
-    held = _windows(alike, min_words).join(_sized(_stored(asked.select("passage").distinct())), "passage", "left_semi")
+    held = _windows(alike, min_words).join(_sized(store(asked.select("passage").distinct())), "passage", "left_semi")
     several = held.groupBy("passage").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     other = F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
     return asked.join(several, "passage").select("doc_id", "start", (F.col("start") + min_words).alias("stop"), other.alias("other_id"))
@@ -374,26 +378,27 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    seeds = _stored(_seeds(docs, min_words, seed_words))
-    several = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
-    wanted = seeds.join(several, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
-    # Range partitioning reads its input twice, first for a sample.
-    suffixes = _stored(_suffixes(docs.join(wanted, "doc_id"), min_words, seed_words))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    forward = _compare(suffixes, ["suffix", "before", "doc_id", "word"], min_words, parts)
-    backward = _compare(forward.select(F.lit(b"").alias("suffix"), "before", "doc_id", "word"),
-                        ["before", "doc_id", "word"], min_words, parts)
-    seed = F.xxhash64(F.expr(f"substring(suffix, 1, {CODE_BYTES * seed_words})"))
-    forward = forward.withColumn("seed", seed)
-    reach = ["doc_id", "word", "ahead", "after", "start", "stop"]
-    bounds = _stored(
-        forward.select(*reach, "seed").unionByName(backward.select(*reach, F.lit(None).cast("bigint").alias("seed")))
-        .groupBy("doc_id", "word").agg(*[F.max(c).alias(c) for c in ("ahead", "after", "stop", "seed")], F.min("start").alias("start"))
-    )
-    near = forward.where("start IS NOT NULL").select("doc_id", "start", "stop", "other_id")
-    matches = near.unionByName(_looked_up(forward, bounds, min_words))
-    spans = _stored(_joined(matches, F.min("other_id").alias("other_id")))
-    return _classed(spans, forward, min_words, seed_words)
+    with scratch_tables(spark, "suffix-array") as store:
+        seeds = store(_seeds(docs, min_words, seed_words))
+        several = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
+        wanted = seeds.join(several, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
+        # Range partitioning reads its input twice, first for a sample.
+        suffixes = store(_suffixes(docs.join(wanted, "doc_id"), min_words, seed_words))
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        forward = _compare(suffixes, ["suffix", "before", "doc_id", "word"], min_words, parts, store)
+        backward = _compare(forward.select(F.lit(b"").alias("suffix"), "before", "doc_id", "word"),
+                            ["before", "doc_id", "word"], min_words, parts, store)
+        seed = F.xxhash64(F.expr(f"substring(suffix, 1, {CODE_BYTES * seed_words})"))
+        forward = forward.withColumn("seed", seed)
+        reach = ["doc_id", "word", "ahead", "after", "start", "stop"]
+        bounds = store(
+            forward.select(*reach, "seed").unionByName(backward.select(*reach, F.lit(None).cast("bigint").alias("seed")))
+            .groupBy("doc_id", "word").agg(*[F.max(c).alias(c) for c in ("ahead", "after", "stop", "seed")], F.min("start").alias("start"))
+        )
+        near = forward.where("start IS NOT NULL").select("doc_id", "start", "stop", "other_id")
+        matches = near.unionByName(_looked_up(forward, bounds, min_words, store))
+        spans = _stored(_joined(matches, F.min("other_id").alias("other_id")))
+        return _classed(spans, forward, min_words, seed_words)
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
