@@ -40,6 +40,13 @@ def test_jaccard_join_equals_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_common_tokens_are_not_joined_one_by_one(spark):
+    """Sets that share common tokens but are not similar leave no pairs to shuffle."""
+    docs = spark.createDataFrame(list(random_sets(30, 4).items()), "id int, tokens array<string>")
+    plan = similarity.match_above(docs, docs.withColumnRenamed("id", "other"), "id", "other", 0.5)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Generate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_top_k_equals_brute_force(spark):
     q = random_sets(25, 5)
     t = random_sets(40, 6)
