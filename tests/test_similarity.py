@@ -40,6 +40,18 @@ def test_jaccard_join_equals_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_pairs_across_many_blocks_equal_brute_force(spark):
+    sets, others = random_sets(150, 8), random_sets(90, 9)
+    sets[150], others[90] = [f"w{v}" for v in range(40)], ["w1"]
+    frames = [similarity.term_sets(spark.createDataFrame(list(x.items()), "id int, tokens array<string>"), "id") for x in (sets, others)]
+    for t in (0.3, 0.5, 0.8, 1.0):
+        got = similarity.similar_pairs(frames[0], "id", t, block_tokens=100).collect()
+        assert len(got) == len(brute_pairs(sets, t)) and {(r.a, r.b): r.similarity for r in got} == brute_pairs(sets, t)
+        want = {(a, b): len(set(x) & set(y)) / len(set(x) | set(y)) for a, x in sets.items() for b, y in others.items()}
+        got = similarity.similar_pairs(frames[0], "id", t, frames[1], "id", block_tokens=100).collect()
+        assert {(r.a, r.b): r.similarity for r in got} == {k: v for k, v in want.items() if v >= t} and len(got) == len({(r.a, r.b) for r in got})
+
+
 def test_common_tokens_are_not_joined_one_by_one(spark):
     """Sets that share common tokens but are not similar leave no pairs to shuffle."""
     docs = spark.createDataFrame(list(random_sets(30, 4).items()), "id int, tokens array<string>")
