@@ -77,6 +77,21 @@ def test_top_k_equals_brute_force(spark):
             assert got[(u, rank)][0] == j and abs(got[(u, rank)][1] + s) < 1e-12
 
 
+def test_top_k_of_common_and_rare_tokens_copies_sets_to_few_blocks(spark):
+    targets = {i: [f"common{i % 3}", f"w{i % 97}", f"v{i // 97}"] for i in range(5000)}
+    queries = {0: ["common1", "w5", "v7"], 1: ["common0", "w9"], 2: ["unheard"]}
+    frames = [spark.createDataFrame(list(x.items()), f"{key} int, tokens array<string>") for x, key in ((queries, "user_id"), (targets, "job_id"))]
+    found = similarity.top_k_matches(*frames, "user_id", "job_id", k=3)
+    got = [(r.user_id, r["rank"], r.job_id, r.score) for r in found.orderBy("user_id", "rank").collect()]
+    want = []
+    for u, terms in queries.items():
+        scores = sorted((-len({*terms} & {*x}) / len({*terms} | {*x}), j) for j, x in targets.items() if {*terms} & {*x})
+        want += [(u, rank, j, -s) for rank, (s, j) in enumerate(scores[:3], 1)]
+    assert got == want
+    # Ten million tokens a side, some 100,000 documents, are copied a few times, not once per 2,048 documents.
+    assert max(similarity.match_blocks(10_000_000, 10_000_000, 12)) <= 8
+
+
 def test_components_equal_union_find(spark):
     rnd = random.Random(11)
     edges = [(rnd.randrange(200), rnd.randrange(200)) for _ in range(150)] + [(i, i + 1) for i in range(300, 340)]
