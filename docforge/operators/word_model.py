@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docforge.functions.text import tokenize_unicode
+from docforge.runtime import widen
 
 #: Words that travel with the tasks, the most frequent ones; the others are cut out as unknown words.
 MOST_WORDS = 1_000_000
@@ -27,6 +28,9 @@ MOST_WORDS = 1_000_000
 #: Cost of an unknown word, and of each of its letters, in nats.
 UNKNOWN, LETTER = 3.0, 2.6
 
+#: Letters of a word by which the longest one is known.
+BEGINNING = 3
+
 #: Times that a word must be cut out of run-on texts to be learned from them.
 LEAST_COUNT = 5
 
@@ -38,7 +42,10 @@ class WordModel:
     def __post_init__(self):
         total = math.log(max(2, sum(self.counts.values())))
         self.costs = {word: total - math.log(n) for word, n in self.counts.items()}
-        self.longest = max(map(len, self.counts), default=0)
+        #: The longest word that begins with the same letters, so that few stretches of a text are looked up.
+        self.longest: dict[str, int] = {}
+        for word in self.counts:
+            self.longest[word[:BEGINNING]] = max(len(word), self.longest.get(word[:BEGINNING], 0))
         self.unknown = total + UNKNOWN
 
     def split(self, text: str | None) -> list[str] | None:
@@ -46,21 +53,22 @@ class WordModel:
         if text is None:
             return None
         text = text.lower()
-        best, starts = [0.0], [0]
+        best, starts = [0.0, *[math.inf] * len(text)], [0] * (len(text) + 1)
         run, run_start = math.inf, 0
         for end in range(1, len(text) + 1):
+            first = end - 1
+            longest = max(BEGINNING - 1, self.longest.get(text[first:first + BEGINNING], 0))
+            for stop in range(end, min(first + longest, len(text)) + 1):
+                known = self.costs.get(text[first:stop])
+                if known is not None and best[first] + known < best[stop]:
+                    best[stop], starts[stop] = best[first] + known, first
             # The best path on which an unknown word reaches up to here.
-            fresh = best[end - 1] + self.unknown
+            fresh = best[first] + self.unknown
             if fresh < run:
-                run, run_start = fresh, end - 1
+                run, run_start = fresh, first
             run += LETTER
-            cost, start = run, run_start
-            for first in range(max(0, end - self.longest), end):
-                known = self.costs.get(text[first:end])
-                if known is not None and best[first] + known < cost:
-                    cost, start = best[first] + known, first
-            best.append(cost)
-            starts.append(start)
+            if run <= best[end]:
+                best[end], starts[end] = run, run_start
         words, end = [], len(text)
         while end:
             words.append(text[starts[end]:end])
@@ -88,6 +96,7 @@ def learn_words(texts: DataFrame, text_col: str, run_on: DataFrame | None = None
     """Learn words from texts with spaces, and more of them from texts without."""
     words = texts.select(F.explode(tokenize_unicode(text_col)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     model = _model(words, most_words)
+    run_on = None if run_on is None else widen(run_on)
     for _ in range(rounds if run_on is not None else 0):
         cut = run_on.select(F.explode(split_words(F.col(run_on_col), model)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("more"))
         both = words.join(cut.where(F.col("more") >= LEAST_COUNT), "word", "full")

@@ -79,3 +79,18 @@ def test_lattice_finds_the_cheapest_words():
         best, cost = brute_split(model, text)
         words = model.split(text)
         assert "".join(words) == text and abs(sum(map(cost, words)) - best) < 1e-9
+
+
+def test_one_long_word_does_not_slow_down_the_others():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    model = word_model.WordModel({"baker": 9, "bread": 9, "a": 5, "q" * 500: 5})
+    model.costs = Counted(model.costs)
+    assert model.split("bakerabread" * 50) == ["baker", "a", "bread"] * 50
+    assert model.costs.asked < 5 * len("bakerabread" * 50)
+    assert model.split("q" * 500 + "baker") == ["q" * 500, "baker"]
