@@ -38,6 +38,9 @@ TABLE_ROWS, REACH = 1 << 17, 2
 #: Most passages that one task learns from, and fewest where there are up to four tasks.
 PASSAGES_PER_TASK, LEAST_PER_TASK = 20_000, 400
 
+#: Characters of the texts that are searched for names at once, which bounds a task's memory.
+CHARACTERS_AT_ONCE = 1 << 18
+
 #: Rounds of averaging, and passes and step size in each round.
 ROUNDS, PASSES, STEP = 3, 3, 0.2
 
@@ -182,6 +185,15 @@ class EntityModel:
 
     def entities(self, texts: list[str | None]) -> list[list[dict]]:
         """The names in each text, in order: where they begin and end, their label and their text."""
+        found, first, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text or "")
+            if size >= CHARACTERS_AT_ONCE or i == len(texts) - 1:
+                found += self._entities(texts[first:i + 1])
+                first, size = i + 1, 0
+        return found
+
+    def _entities(self, texts: list[str | None]) -> list[list[dict]]:
         words = Words(texts)
         found: list[list[dict]] = [[] for _ in texts]
         for place, tag in zip(*(x.tolist() for x in _tagged(self.best_tags(words)))):

@@ -104,3 +104,21 @@ def test_without_marked_passages_nothing_is_found(spark):
     schema = "text string, entities array<struct<start int, end int, label string>>"
     for rows in ([], [("Ana", None), (None, [])]):
         assert em.fit_entity_model(spark.createDataFrame(rows, schema)).entities(["Ana met Bo."]) == [[]]
+
+
+def test_names_are_searched_in_parts_of_bounded_size(monkeypatch):
+    sizes = []
+
+    class Counted(em.Words):
+        def __init__(self, texts):
+            sizes.append(sum(len(x or "") for x in texts))
+            super().__init__(texts)
+
+    monkeypatch.setattr(em, "Words", Counted)
+    model = em.EntityModel.blank()
+    model.weights[:, 1] = 1
+    texts = ["Ada met Bo. " * 2000, None, ""] * 40
+    found = model.entities(texts)
+    assert len(found) == len(texts) and found[0] and found[0] == found[-3] and found[1] == found[2] == []
+    assert max(sizes) <= em.CHARACTERS_AT_ONCE + len(texts[0]) and sum(sizes) == 40 * len(texts[0])
+    assert model.entities([]) == []
