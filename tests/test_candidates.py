@@ -46,6 +46,13 @@ def test_shared_path_fetched_once_rows_per_change(spark):
     assert {r["resume_path"]: r["users"] for r in work.collect()}["cv/shared.pdf"] == 2
 
 
+def test_rejects_do_not_fetch_again(spark):
+    records = frame(spark, [record(0, envelope("user_app", "c", user_row(1, "gone.pdf")), topic=TOPIC)])
+    _, rejects = cand.candidate_documents(records, store(spark, {"a.pdf": b"x"}))
+    assert [r.reason for r in rejects.collect()] == ["missing"]
+    assert "content" not in rejects._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_every_fetch_failing_gives_empty_result(spark):
     rows = [record(0, envelope("user_app", "c", user_row(1, "cv/none.pdf")), topic=TOPIC)]
     docs, rejects = cand.candidate_documents(frame(spark, rows), store(spark, {"other": b"x"}))
