@@ -92,6 +92,18 @@ def test_top_k_of_common_and_rare_tokens_copies_sets_to_few_blocks(spark):
     assert max(similarity.match_blocks(10_000_000, 10_000_000, 12)) <= 8
 
 
+def test_clusters_equal_those_of_brute_force_pairs(spark):
+    """Each job's cluster holds all jobs that similar pairs lead to; what finds them joins no tokens."""
+    sets = random_sets(80, 12)
+    links = brute_pairs(sets, 0.8)
+    smallest = {i: i for pair in links for i in pair}
+    for _ in smallest:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    edges = similarity.similarity_edges(spark.createDataFrame(list(sets.items()), "job_id int, tokens array<string>"), "job_id", 0.8)
+    assert {r.node: r.component for r in component_table(edges).collect()} == smallest and smallest
+
+
 def test_components_equal_union_find(spark):
     rnd = random.Random(11)
     edges = [(rnd.randrange(200), rnd.randrange(200)) for _ in range(150)] + [(i, i + 1) for i in range(300, 340)]
