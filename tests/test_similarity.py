@@ -59,6 +59,13 @@ def test_common_tokens_are_not_joined_one_by_one(spark):
     assert "FlatMapGroupsInArrow" in plan and "Generate" not in plan and "SortMergeJoin" not in plan
 
 
+def test_pairs_are_returned_as_they_are_found(spark):
+    """All pairs of many alike documents can take far more space than the documents, so they are not shuffled."""
+    docs = spark.createDataFrame(list(random_sets(30, 4).items()), "id int, tokens array<string>")
+    plan = similarity.jaccard_join(docs, "id", 0.8)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Exchange" not in plan.split("FlatMapGroupsInArrow")[0]
+
+
 def test_top_k_equals_brute_force(spark):
     q = random_sets(25, 5)
     t = random_sets(40, 6)
