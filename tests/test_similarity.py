@@ -66,6 +66,16 @@ def test_pairs_are_returned_as_they_are_found(spark):
     assert "FlatMapGroupsInArrow" in plan and "Exchange" not in plan.split("FlatMapGroupsInArrow")[0]
 
 
+def test_alike_documents_are_linked_without_listing_all_pairs(spark):
+    words = [f"w{v}" for v in range(40)]
+    docs = spark.createDataFrame([(i, [*words, f"own{i}"]) for i in range(60)], "id int, tokens array<string>")
+    edges = similarity.similarity_edges(docs, "id", 0.8)
+    assert edges.count() == 59 and {(r.component, r["size"]) for r in component_table(edges).collect()} == {(0, 60)}
+    parts = similarity.similar_pairs(similarity.term_sets(docs, "id"), "id", 0.8, block_tokens=1000, links_only=True)
+    assert parts.count() < 60 * 6
+    assert {(r.component, r["size"]) for r in component_table(parts, "a", "b").collect()} == {(0, 60)}
+
+
 def test_top_k_equals_brute_force(spark):
     q = random_sets(25, 5)
     t = random_sets(40, 6)
