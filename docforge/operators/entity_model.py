@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ from docforge.runtime import persist_cut
 
 LABELS = ("SKILL", "ORG", "GPE", "ROLE", "PERSON")
 
-#: Rows of the weight table (descriptions are hashed to them), and neighbours that are looked at.
+#: Rows of the weight table (descriptions are hashed to them; a power of two), and neighbours that are looked at.
 TABLE_ROWS, REACH = 1 << 17, 2
 
 #: Most passages that one task learns from, and fewest where there are up to four tasks.
@@ -67,6 +68,14 @@ def allowed_pairs(tags: int) -> np.ndarray:
     return allowed
 
 
+def _character_kinds(text: str) -> np.ndarray:
+    """For each character: 1 if words are made of it, 0 if it is white space, 2 if it stands for itself."""
+    kinds = np.zeros(ord(max(text, default=" ")) + 1, np.uint8)
+    for character in set(text):
+        kinds[ord(character)] = 1 if re.match(r"\w", character) else 2 if re.match(r"\S", character) else 0
+    return kinds[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+
+
 def _descriptions(word: str) -> list[int]:
     lower = word.lower()
     shape = re.sub(r"(.)\1+", r"\1", "".join("X" if c.isupper() else "x" if c.islower() else "9" if c.isdigit() else c for c in word[:40]))
@@ -75,45 +84,47 @@ def _descriptions(word: str) -> list[int]:
 
 
 class Words:
-    """The words of some texts, cut into sentences."""
-
-    def __init__(self, texts: list[str | None]):
-        self.spans: list[tuple[int, int, int]] = []
-        numbers: dict[str, int] = {}
-        ids, starts, text_starts = [], [], []
-        for number, text in enumerate(texts):
-            text = text or ""
-            text_starts.append(len(ids))
-            ends = [m.end() for m in SENTENCE_END.finditer(text)]
-            end = fresh = 0
-            for match in TOKEN.finditer(text):
-                while end < len(ends) and ends[end] <= match.start():
-                    end, fresh = end + 1, len(ids)
-                if fresh == len(ids) or len(ids) == text_starts[-1]:
-                    starts.append(len(ids))
-                ids.append(numbers.setdefault(match.group(), len(numbers)))
-                self.spans.append((number, *match.span()))
-        self.ids = np.array(ids, np.int64)
-        self.known = np.array([_descriptions(w) for w in numbers], np.int64).reshape(-1, 6)
-        lengths = np.diff(np.array([*starts, len(ids)], np.int64))
+    """The words of some texts, cut into sentences.
+
+    ``described`` keeps how words are described, for texts that come in many parts.
+    """
+
+    def __init__(self, texts: list[str | None], described: dict[str, list[int]] | None = None):
+        texts, described = [text or "" for text in texts], {} if described is None else described
+        # White space ends words and sentences, so that all texts can be cut at once.
+        joined = " ".join(texts)
+        numbers: dict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        self.ids = np.array([numbers[word] for word in TOKEN.findall(joined)], np.int32)
+        kinds = _character_kinds(joined)
+        inside = np.concatenate([[False], kinds == 1, [False]])
+        begins = np.flatnonzero((kinds == 2) | inside[1:-1] & ~inside[:-2])
+        ends = np.flatnonzero((kinds == 2) | inside[1:-1] & ~inside[2:]) + 1
+        text_begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        #: Number of the text that each word stands in, and where in it the word begins and ends.
+        self.text_of = (np.searchsorted(text_begins, begins, "right") - 1).astype(np.int32)
+        self.begins, self.ends = ((x - text_begins[self.text_of]).astype(np.int32) for x in (begins, ends))
+        self.known = np.array([described.get(w) or described.setdefault(w, _descriptions(w)) for w in numbers], np.int64).reshape(-1, 6)
+        bounds = np.searchsorted(begins, text_begins)
+        starts = np.unique([*bounds, *np.searchsorted(begins, [m.end() for m in SENTENCE_END.finditer(joined)])]).astype(np.int64)
+        starts = starts[starts < len(begins)]
+        lengths = np.diff(starts, append=len(begins))
         order = np.argsort(-lengths, kind="stable")
-        first, lengths = np.array(starts, np.int64)[order], lengths[order]
+        first, lengths = starts[order], lengths[order]
         #: For each step, the places of the sentences' words, longest sentence first.
         self.steps = [first[: np.searchsorted(-lengths, -t)] + t for t in range(lengths[0] if len(lengths) else 0)]
         #: Numbers of the words around each place; the number after the last stands for the end of a text.
-        bounds = np.array([*text_starts, len(ids)], np.int64)
-        text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        place = np.arange(len(ids))
+        place = np.arange(len(begins))
         self.around = []
         for offset in range(-REACH, REACH + 1):
             near = place + offset
-            inside = (near >= bounds[text_of]) & (near < bounds[text_of + 1])
-            self.around.append(np.where(inside, self.ids[np.clip(near, 0, max(len(ids) - 1, 0))], len(numbers)) if len(ids) else self.ids)
+            within = (near >= bounds[self.text_of]) & (near < bounds[self.text_of + 1])
+            self.around.append(np.where(within, self.ids[np.clip(near, 0, max(len(begins) - 1, 0))], np.int32(len(numbers))) if len(begins) else self.ids)
 
     def rows(self, side: int) -> np.ndarray:
         """Rows of the weight table for each distinct word at one side, and for the end of a text."""
         known = np.vstack([self.known, np.arange(6)])
-        return (known * 2_654_435_761 + (side + 1) * 40_503_777) % (1 << 61) % TABLE_ROWS
+        return (known * 2_654_435_761 + (side + 1) * 40_503_777) & (TABLE_ROWS - 1)
 
 
 @dataclass
@@ -178,9 +189,8 @@ class EntityModel:
         chance /= chance.sum(axis=1, keepdims=True)
         error = -chance
         error[np.arange(len(gold)), gold] += 1
-        seen = np.zeros(pairs.shape)
-        for here in words.steps[1:]:
-            np.add.at(seen, (gold[here - 1], gold[here]), 1)
+        later = np.concatenate([words.steps[0][:0], *words.steps[1:]])
+        seen = np.bincount(gold[later - 1] * len(pairs) + gold[later], minlength=pairs.size).reshape(pairs.shape)
         return error, seen - expected
 
     def entities(self, texts: list[str | None]) -> list[list[dict]]:
@@ -196,8 +206,8 @@ class EntityModel:
     def _entities(self, texts: list[str | None]) -> list[list[dict]]:
         words = Words(texts)
         found: list[list[dict]] = [[] for _ in texts]
-        for place, tag in zip(*(x.tolist() for x in _tagged(self.best_tags(words)))):
-            number, start, end = words.spans[place]
+        places, tags = _tagged(self.best_tags(words))
+        for number, start, end, tag in zip(*(x.tolist() for x in (words.text_of[places], words.begins[places], words.ends[places], tags))):
             if tag % 2:
                 found[number].append({"start": start, "end": end, "label": self.labels[tag // 2]})
             else:
@@ -213,13 +223,20 @@ def _tagged(tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, tags[places]
 
 
+def _summed(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows of each group."""
+    width = rows.shape[1]
+    places = groups[:, None] * np.int64(width) + np.arange(width)
+    return np.bincount(places.ravel(), rows.ravel(), count * width).reshape(count, width)
+
+
 def gold_tags(words: Words, entities: list[list], labels: tuple[str, ...]) -> np.ndarray:
     """Tags of the words that marked names cover; other labels count as outside."""
-    tags = np.zeros(len(words.spans), np.int64)
+    tags = np.zeros(len(words.ids), np.int64)
     marked = [sorted((e["start"], e["end"], labels.index(e["label"])) for e in found or () if e["label"] in labels) for found in entities]
     place = [0] * len(marked)
     before = None
-    for i, (number, start, end) in enumerate(words.spans):
+    for i, (number, start, end) in enumerate(zip(words.text_of.tolist(), words.begins.tolist(), words.ends.tolist())):
         names = marked[number]
         while place[number] < len(names) and names[place[number]][1] <= start:
             place[number] += 1
@@ -235,7 +252,8 @@ def learn(model: EntityModel, texts: list[str], entities: list[list], passes: in
     weights, pairs = model.weights.copy(), model.pairs.copy()
     current = EntityModel(model.labels, weights, pairs)
     sizes, pair_sizes = np.full(weights.shape, 0.1, np.float32), np.full(pairs.shape, 0.1)
-    groups = [Words(texts[i:i + STEP_PASSAGES]) for i in range(0, len(texts), STEP_PASSAGES)]
+    described: dict[str, list[int]] = {}
+    groups = [Words(texts[i:i + STEP_PASSAGES], described) for i in range(0, len(texts), STEP_PASSAGES)]
     gold = [gold_tags(w, entities[i * STEP_PASSAGES:(i + 1) * STEP_PASSAGES], model.labels) for i, w in enumerate(groups)]
     rng = np.random.default_rng(len(texts))
     for _ in range(passes):
@@ -245,11 +263,9 @@ def learn(model: EntityModel, texts: list[str], entities: list[list], passes: in
                 continue
             error, pair_error = current.gradient(words, gold[i])
             for side, near in enumerate(words.around):
-                by_word = np.zeros((len(words.known) + 1, error.shape[1]))
-                np.add.at(by_word, near, error)
+                by_word = _summed(error, near, len(words.known) + 1)
                 rows, place = np.unique(words.rows(side), return_inverse=True)
-                change = np.zeros((len(rows), error.shape[1]))
-                np.add.at(change, place.reshape(-1), np.repeat(by_word, 6, axis=0))
+                change = _summed(np.repeat(by_word, 6, axis=0), place.reshape(-1), len(rows))
                 change -= DECAY * weights[rows] * len(error)
                 sizes[rows] += change**2
                 weights[rows] += step * change / np.sqrt(sizes[rows])

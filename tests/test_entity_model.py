@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -71,6 +72,16 @@ def model(spark, data_dir):
     return entity_tags.learned_model(spark, f"{data_dir}/sf0.01")
 
 
+def test_words_of_many_texts_take_little_memory():
+    texts = [f"Ana{i} met Bo{i % 7} at 10:{i % 60}, then left. " * 20 for i in range(500)]
+    em.Words(texts[:1])
+    tracemalloc.start()
+    words = em.Words(texts)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(words.ids) == 500 * 20 * 11 and kept < 80 * len(words.ids)
+
+
 def test_quality_on_held_out_passages(spark, data_dir):
     rows = entity_tags.entity_model_quality(spark, f"{data_dir}/sf0.01").collect()
     assert {r.label for r in rows} == set(em.LABELS)
