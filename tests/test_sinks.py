@@ -117,3 +117,12 @@ def test_replacing_an_index_removes_what_is_gone(spark, scratch):
     sink.replace_index(spark, rows, f"{scratch}/t", "user_id")
     sink.replace_index(spark, rows.where("user_id = 2"), f"{scratch}/t", "user_id")
     assert [r.user_id for r in sink.read_live(spark, f"{scratch}/t").collect()] == [2]
+
+
+def test_state_of_several_merges_is_found_by_position(spark, scratch):
+    changes = jobs.job_changes(log(spark), jobs.INDEX_OPS, distinct=False)
+    for part in (changes.where("offset <= 2"), changes.where("offset > 2"), changes.where("offset > 2")):
+        sink.upsert(spark, part, f"{scratch}/t", "job_id", jobs.enrich_jobs)
+    state = sink.read_state(spark, f"{scratch}/t")
+    assert live(state.where("op != 'd'")) == EXPECTED and state.count() == 4
+    assert "max_by" not in state._jdf.queryExecution().executedPlan().toString()
