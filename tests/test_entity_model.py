@@ -5,6 +5,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,3 +134,10 @@ def test_names_are_searched_in_parts_of_bounded_size(monkeypatch):
     assert len(found) == len(texts) and found[0] and found[0] == found[-3] and found[1] == found[2] == []
     assert max(sizes) <= em.CHARACTERS_AT_ONCE + len(texts[0]) and sum(sizes) == 40 * len(texts[0])
     assert model.entities([]) == []
+
+
+def test_names_of_one_batch_are_handed_over_in_parts(model):
+    texts = ["Ana works at Belmora Labs. Knows Kafka. " * 500, None, ""] * 40
+    parts = list(em.entity_tagger(model).func(iter([pa.array(texts)])))
+    assert len(parts) > 2 and sum(map(len, parts)) == len(texts)
+    assert pa.chunked_array(parts).to_pylist() == [[e["text"] for e in found] for found in model.entities(texts)]
