bare_record_recovery: read the log three times, not five

Symptom: On 238,120 change records the recovery was stopped without a result, as it took 0.81 GB of disk where 0.75 GB were allowed.
Evidence: The log was scanned and decoded five times, three of them with two more JSON searches per record for missing wrappers, and both indexes were built and kept in full twice.
Fix: Records without a wrapper are looked for among the rejects only, changes are decoded once per table, and only rows that a recovered change touches are built a second time.
Effect: at 1 GB of input CPU 1774 -> 1035 s, shuffle 9.69 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 4.12 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 8535 -> 4155 s, shuffle 58.28 -> 12.75 GB, spill 0.00 -> 0.00 GB, read 33.41 -> 24.67 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1813 -> 989 s, shuffle 9.69 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 4.12 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -93,15 +93,18 @@ def live_candidates(records: DataFrame) -> DataFrame:
     return current_candidates(records).where(F.col("op") != "d")
 
 
-def candidate_index(records: DataFrame, store: DataFrame, tagger=None) -> DataFrame:
+def candidate_index(records: DataFrame, store: DataFrame, tagger=None, changes: DataFrame | None = None) -> DataFrame:
     """One current résumé document per candidate.
 
     Walking each candidate's changes from the newest: a delete or a change without a
     path (null or empty) means no document; a change whose résumé yields no text is
     passed over; the first change whose résumé yields text gives the document.  This is
     the greatest-offset change among those that decide, chosen by one aggregate.
+
+    ``changes`` are the records' decoded changes, if the caller has stored them already.
     """
-    changes = persist_cut(candidate_changes(records, CURRENT_OPS, distinct=False))
+    if changes is None:
+        changes = persist_cut(candidate_changes(records, CURRENT_OPS, distinct=False))
     stops = (F.col("op") == "d") | F.col("resume_path").isNull() | (F.col("resume_path") == "")
     fetchable = changes.where(~stops)
     texts = stored(fetch_texts(fetchable, store), "resume_texts")

@@ -56,9 +56,12 @@ def job_index_state(records: DataFrame, **kwargs) -> DataFrame:
     return latest_per_key(changes, JOB.key)
 
 
-def job_index(records: DataFrame, *, unit: str = "iso", tagger=None) -> DataFrame:
-    """One current document per live job: the latest change governs, deletes remove."""
-    live = job_index_state(records).where(F.col("op") != "d")
+def job_index(records: DataFrame, *, unit: str = "iso", tagger=None, state: DataFrame | None = None) -> DataFrame:
+    """One current document per live job: the latest change governs, deletes remove.
+
+    ``state`` is the ``job_index_state`` of the records, if the caller has it already.
+    """
+    live = (job_index_state(records) if state is None else state).where(F.col("op") != "d")
     return enrich_jobs(live, unit=unit, tagger=tagger)
 
 

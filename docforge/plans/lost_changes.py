@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docforge.operators.ordered import next_in_order
-from docforge.operators.records import decode, is_row_change, row_key
+from docforge.operators.records import decode, is_row_change, latest_per_key, row_key
 from docforge.plans import candidates, jobs
 from docforge.plans.log_reports import content_hash, quarantine, route_records
-from docforge.runtime import persist_cut, widen, work_dir
-from docforge.schemas import JOB, RECORD_KEY, USER_APP
+from docforge.runtime import persist_cut, stored, widen, work_dir
+from docforge.schemas import JOB, RECORD_KEY, USER_APP, TableSpec
 from docforge.sinks.documents import append_batch, replace_index
 from docforge.sources.tables import change_log, table
 
@@ -57,14 +55,34 @@ def recover_bare_records(records: DataFrame, store: DataFrame, root: str) -> Dat
     Returns the actions.  ``root`` gets the collections ``job`` and ``user_app`` after them, and
     ``quarantine`` with the records that stay rejected.
     """
-    whole, parts = wrap_bare_records(records), []
-    for spec, index in ((JOB, jobs.job_index), (USER_APP, lambda log: candidates.candidate_index(log, store))):
-        before, after = persist_cut(index(records)), persist_cut(index(whole))
-        actions = persist_cut(index_actions(before, after, spec.key))
-        replace_index(records.sparkSession, apply_actions(before, after, actions, spec.key), f"{root}/{spec.name}", spec.key)
-        parts.append(actions.select(F.lit(spec.name).alias("collection"), "*"))
-    append_batch(quarantine(route_records(whole, keep_value=True)), f"{root}/quarantine", 0)
-    return reduce(DataFrame.unionByName, parts)
+    # Every bare record is among the rejects, so that only these are looked through for them.  Indexes don't use ``timestamp``.
+    rejects = stored(quarantine(route_records(records, keep_value=True)), "rejects")
+    wrapped = wrap_bare_records(rejects.withColumn("timestamp", F.lit(None).cast("timestamp")))
+    append_batch(quarantine(route_records(wrapped, keep_value=True)), f"{root}/quarantine", 0)
+
+    known, found = (stored(jobs.job_index_state(log), "job_state") for log in (records, wrapped))
+    state = latest_per_key(_with_found(known, found, JOB.key), JOB.key)
+    job_actions = _update_index(jobs.job_index(records, state=known), jobs.job_index(wrapped, state=state), found, JOB, root)
+
+    known, found = (stored(candidates.candidate_changes(log, candidates.CURRENT_OPS, distinct=False), "candidate_changes")
+                    for log in (records, wrapped))
+    before = candidates.candidate_index(records, store, changes=known)
+    after = candidates.candidate_index(wrapped, store, changes=stored(_with_found(known, found, USER_APP.key), "candidate_changes"))
+    return job_actions.unionByName(_update_index(before, after, found, USER_APP, root))
+
+
+def _with_found(known: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """The changes found, with the known ones of the same rows."""
+    return known.join(found.select(key).distinct(), key, "left_semi").unionByName(found)
+
+
+def _update_index(before: DataFrame, after: DataFrame, found: DataFrame, spec: TableSpec, root: str) -> DataFrame:
+    """Write the index ``before`` with the rows that ``found`` touches as they are in ``after``; returns the actions."""
+    touched = before.join(found.select(spec.key).distinct(), spec.key, "left_semi")
+    after = persist_cut(after)
+    actions = stored(index_actions(touched, after, spec.key), "recovery_actions")
+    replace_index(before.sparkSession, apply_actions(before, after, actions, spec.key), f"{root}/{spec.name}", spec.key)
+    return actions.select(F.lit(spec.name).alias("collection"), "*")
 
 
 def bare_record_recovery(spark: SparkSession, base_dir: str) -> DataFrame:

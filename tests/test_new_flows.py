@@ -6,8 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from docforge.plans import daily_fetch, jobs, lost_changes, new_fields
-from docforge.plans.candidates import attachment_requests
-from docforge.plans.log_reports import replay_dedup
+from docforge.plans.candidates import attachment_requests, candidate_index
+from docforge.plans.log_reports import quarantine, replay_dedup, route_records
 from docforge.runtime import path_names
 from docforge.sinks.documents import read_live
 from docforge.sources.change_log import read_change_stream
@@ -92,6 +92,33 @@ def test_bare_records_are_recovered_once(spark, scratch):
     assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == [7, 8]
 
 
+def test_recovered_indexes_equal_those_of_a_log_with_all_wrappers(spark, scratch, monkeypatch):
+    rng, rows = random.Random(5), [record(900, None), record(901, raw=b"no JSON"), record(902, raw=b'{"payload": null, "source": {}}')]
+    for offset in range(120):
+        op, number, wrapped = rng.choice("ccuurd"), rng.choice([None, 1, 2, 3, 4, 5, 6, 2**40]), rng.random() < 0.7
+        job = rng.random() < 0.5
+        row = job_row(number, title=f"Cook {offset}") if job else user_row(number, rng.choice([None, "", "a", "b", "bad", "none"]))
+        images = (None, row) if op == "d" else (row, None)
+        table = "job" if job else "user_app"
+        rows += [record(offset, envelope(table, op, *images), topic=f"shop.portal.{table}", wrapped=wrapped)] * rng.choice([1, 1, 2])
+    log = frame(spark, rows)
+    store = spark.createDataFrame([("a", b"Baker"), ("b", b"Night cook"), ("bad", b"\xff")], "path string, content binary")
+    wrap, looked_at = lost_changes.wrap_bare_records, []
+    monkeypatch.setattr(lost_changes, "wrap_bare_records", lambda some: looked_at.append(some.count()) or wrap(some))
+    actions = lost_changes.recover_bare_records(log, store, scratch).collect()
+    listed = lambda df: sorted(str(r) for r in df.select(*sorted(df.columns)).collect())
+    whole, place = wrap(log), ["partition", "offset", "document"]
+    for name, key, index in (("job", "job_id", jobs.job_index), ("user_app", "user_id", lambda some: candidate_index(some, store))):
+        before, after = ({r[key]: r for r in index(some).select(key, *place).collect()} for some in (log, whole))
+        assert listed(read_live(spark, f"{scratch}/{name}")) == listed(index(whole))
+        due = {(i, *(after[i][1:] if i in after else [None] * 3)) for i in before.keys() | after.keys()
+               if i not in before or i not in after or before[i].offset != after[i].offset}
+        assert due and {(r.id, r.partition, r.offset, r.document) for r in actions if r.collection == name} == due
+    rejects = [quarantine(route_records(some, keep_value=True)) for some in (log, whole)]
+    assert listed(spark.read.parquet(f"{scratch}/quarantine").drop("batch_id")) == listed(rejects[1])
+    assert looked_at == [rejects[0].count()] and looked_at[0] < log.count() / 2
+
+
 def test_lost_changes_are_told_apart(spark):
     one, two = job_row(1), job_row(1, title="Chef")
     rows = [envelope("job", "u", one, one), envelope("job", "u", two, one), envelope("job", "u", one, one, ts_ms=1709251200001), envelope("job", "c", one),
